@@ -35,7 +35,7 @@ PRODUCT_ID_PATTERN = r"^P[0-9]+\z"
 # Blanks around numbers: any ASCII code at or below 32.
 _EDGE = r"[\x00-\x20]*"
 _NUMBER = rf"^{_EDGE}([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?){_EDGE}\z"
-_INTEGER = rf"^{_EDGE}([+-]?)([0-9]+)(?:\.[0-9]+)?{_EDGE}\z"
+_INTEGER = rf"^{_EDGE}([+-]?[0-9]+)(?:\.[0-9]+)?{_EDGE}\z"
 _UNSIGNED = r"^((?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\z"
 
 
@@ -70,8 +70,8 @@ def parse_boolean(c: Column | str) -> Column:
 
 def parse_number(c: Column | str) -> Column:
     """Decimal text (sign, fraction, exponent, edge blanks allowed) as DOUBLE."""
-    text = F.regexp_extract(_col(c), _NUMBER, 1)
-    return F.when(text != "", text).try_cast("double")
+    # A text that does not match extracts as '', which casts to null.
+    return F.regexp_extract(_col(c), _NUMBER, 1).try_cast("double")
 
 
 def strip_money(c: Column | str, decimal_comma: bool = False) -> Column:
@@ -90,16 +90,13 @@ def parse_money(c: Column | str, decimal_comma: bool = False) -> Column:
 def parse_int(c: Column | str) -> Column:
     """Whole-number text as INT: the integer part of 'digits[.digits]', cut
     toward zero, when it fits 32 bits; anything else is null."""
-    c = _col(c)
-    sign = F.regexp_extract(c, _INTEGER, 1)
-    digits = F.regexp_extract(c, _INTEGER, 2)
-    return F.when(digits != "", F.concat(sign, digits)).try_cast("int")
+    return F.regexp_extract(_col(c), _INTEGER, 1).try_cast("int")
 
 
 def parse_weight(c: Column | str) -> Column:
     """Keep only digits and dots, then read a decimal number as FLOAT."""
     text = F.regexp_extract(F.regexp_replace(_col(c), r"[^0-9.]", ""), _UNSIGNED, 1)
-    return F.when(text != "", text).try_cast("double").cast("float")
+    return text.try_cast("double").cast("float")
 
 
 def clean_email(c: Column | str) -> Column:

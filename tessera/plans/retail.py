@@ -36,8 +36,11 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         "country": P.map_values("country", P.COUNTRY_ALIASES),
         "state": F.upper("state"),
         "is_active": P.parse_boolean("is_active"),
-        "loyalty_points": P.clamp_min(P.parse_int("loyalty_points"), 0),
+        "loyalty_points": P.parse_int("loyalty_points"),
     })
+    # Checks on parsed values run in their own projection, which Spark keeps
+    # separate so that each parsed value is computed once.
+    c = C.clamp_min(c, "loyalty_points", 0)
     return C.drop_incomplete(c, CUSTOMER_REQUIRED)
 
 
@@ -51,13 +54,19 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "product_name": P.title_case("product_name", strip_quotes=True),
         "category": P.title_case("category"),
         "brand": P.title_case("brand"),
-        "price": P.require_range(P.parse_money("price", decimal_comma=True), lo=0),
-        "cost": P.require_range(P.parse_money("cost"), lo=0),
-        "stock_quantity": P.clamp_min(P.parse_int("stock_quantity"), 0),
-        "weight_kg": P.require_range(P.parse_weight("weight_kg"), lo=0),
+        "price": P.parse_money("price", decimal_comma=True),
+        "cost": P.parse_money("cost"),
+        "stock_quantity": P.parse_int("stock_quantity"),
+        "weight_kg": P.parse_weight("weight_kg"),
         "created_date": P.parse_date("created_date"),
         "is_active": P.parse_boolean("is_active"),
     })
+    p = p.withColumns({
+        "price": P.require_range("price", lo=0),
+        "cost": P.require_range("cost", lo=0),
+        "stock_quantity": P.clamp_min("stock_quantity", 0),
+        "weight_kg": P.require_range("weight_kg", lo=0),
+    })
     return C.drop_incomplete(p, PRODUCT_REQUIRED)
 
 
@@ -67,14 +76,21 @@ def typed_orders(normalized: DataFrame) -> DataFrame:
     o = normalized.withColumns({
         "order_date": P.parse_date("order_date"),
         "ship_date": P.parse_date("ship_date"),
-        "quantity": P.require_range(P.parse_int("quantity"), lo=0, lo_inclusive=False),
-        "unit_price": P.require_range(P.parse_money("unit_price"), lo=0),
-        "total_amount": P.require_range(P.parse_money("total_amount"), lo=0),
-        "discount_pct": P.require_range(P.parse_number("discount_pct").cast("float"), 0, 100),
-        "order_status": P.require_values(F.upper("order_status"), P.ORDER_STATUSES),
+        "quantity": P.parse_int("quantity"),
+        "unit_price": P.parse_money("unit_price"),
+        "total_amount": P.parse_money("total_amount"),
+        "discount_pct": P.parse_number("discount_pct").cast("float"),
+        "order_status": F.upper("order_status"),
         "payment_method": P.title_case("payment_method"),
     })
-    return o.withColumn("ship_date", P.later_or_null("order_date", "ship_date"))
+    return o.withColumns({
+        "ship_date": P.later_or_null("order_date", "ship_date"),
+        "quantity": P.require_range("quantity", lo=0, lo_inclusive=False),
+        "unit_price": P.require_range("unit_price", lo=0),
+        "total_amount": P.require_range("total_amount", lo=0),
+        "discount_pct": P.require_range("discount_pct", 0, 100),
+        "order_status": P.require_values("order_status", P.ORDER_STATUSES),
+    })
 
 
 def customer_keys(customers: DataFrame) -> DataFrame:
