@@ -43,10 +43,21 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_literal(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens(c: Column | str, tokens: list[str] | None = None) -> Column:
     """Trim blanks (U+0020 only) and turn the known null spellings into null."""
-    trimmed = F.trim(_col(c))
-    return F.when(~trimmed.isin(tokens if tokens is not None else NULL_TOKENS), trimmed)
+    tokens = tokens if tokens is not None else NULL_TOKENS
+    if isinstance(c, str):
+        # One SQL expression per column keeps plan building cheap on wide tables.
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(sql_literal(t) for t in tokens)
+        return F.expr(f"CASE WHEN trim({name}) IN ({listed}) THEN NULL ELSE trim({name}) END")
+    trimmed = F.trim(c)
+    return F.when(~trimmed.isin(tokens), trimmed)
 
 
 def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:

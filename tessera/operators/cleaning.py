@@ -150,9 +150,14 @@ def deduplicate(df: DataFrame, keys: str | Iterable[str]) -> DataFrame:
     others = [c for c in df.columns if c not in keys]
     if not others:
         return df.dropDuplicates(keys)
-    order = []
-    for i, c in enumerate(others):
-        order += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_best"))
-    picked = {c: F.col(f"_best.v{i}") for i, c in enumerate(others)}
-    return best.select(*[F.col(c) if c in keys else picked[c].alias(c) for c in df.columns])
+    # Built as SQL text: one expression instead of many small calls.
+    order = ", ".join(f"isnull({_q(c)}) AS n{i}, {_q(c)} AS v{i}" for i, c in enumerate(others))
+    best = df.groupBy(*keys).agg(F.expr(f"min(struct({order}))").alias("_best"))
+    slot = {c: i for i, c in enumerate(others)}
+    return best.selectExpr(*[_q(c) if c in keys else f"_best.v{slot[c]} AS {_q(c)}"
+                             for c in df.columns])
+
+
+def _q(name: str) -> str:
+    """A quoted column name for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
