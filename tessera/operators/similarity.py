@@ -29,7 +29,11 @@ def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "item_
                        F.col(rating).alias("rating1"))
     b = ratings.select(F.col(user).alias("user_id"), F.col(item).alias("item2"),
                        F.col(rating).alias("rating2"))
-    pairs = a.join(b, "user_id", "inner").where(F.col("item1") < F.col("item2"))
+    # A sort-merge join: both sides shuffle once (the exchange is reused for
+    # the self-join), pairing runs in parallel across user partitions, and
+    # adaptive execution can split the partitions of very active users.  A
+    # broadcast join would pair everything inside the tasks of the scan.
+    pairs = a.join(b.hint("merge"), "user_id", "inner").where(F.col("item1") < F.col("item2"))
     return pairs.select("user_id", "item1", "item2", "rating1", "rating2")
 
 

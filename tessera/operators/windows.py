@@ -128,6 +128,29 @@ def rolling_average(df: DataFrame, key: str | list[str], block: Column | str,
     return out.drop("_block", "_rn", "_in_sum", "_in_n", "_prev")
 
 
+def cumulative_sum(df: DataFrame, key: str | list[str], block: Column | str,
+                   order: list[str], value: str, name: str = "cumulative") -> DataFrame:
+    """Sum of ``value`` over each row and all rows before it, per key, in the
+    order of ``order`` (a ROWS frame, so ties do not share a total).
+
+    Sums run inside ``(key, block)``; each block adds the total of the key's
+    earlier blocks, taken from a per-block table.
+    """
+    keys = _cols(key)
+    rows = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
+    w_in = Window.partitionBy(*keys, "_block").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn(name, F.sum(value).over(w_in))
+    totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_before", F.sum("_block_sum").over(earlier))
+    out = _join_blocks(rows, totals.drop("_block_sum"), keys + ["_block"])
+    # Null only while every value so far is null, as with a plain frame.
+    total = F.when(F.col(name).isNull() & F.col("_before").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col(name), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0)))
+    return out.withColumn(name, total).drop("_block", "_before")
+
+
 def session_breaks(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[str],
                    gap_minutes: int = 30, block: Column | None = None,
                    prev_name: str = "prev_ts", flag_name: str = "is_break") -> DataFrame:
@@ -141,6 +164,21 @@ def session_breaks(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[
                           .otherwise(0).cast("int"))
 
 
+def sessions(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[str],
+             gap_minutes: int = 30) -> DataFrame:
+    """One row per session of each key: a new session starts at a gap of more
+    than ``gap_minutes``.  Returns the key, session_no (1 for the first),
+    started_at, ended_at and rows."""
+    keys = _cols(key)
+    hour = F.date_trunc("hour", F.col(ts))
+    marked = session_breaks(df, keys, ts, tiebreak, gap_minutes, prev_name="_prev",
+                            flag_name="_break")
+    numbered = cumulative_sum(marked, keys, hour, [ts, *tiebreak], "_break", "session_no")
+    return numbered.groupBy(*keys, (F.col("session_no") + 1).alias("session_no")).agg(
+        F.min(ts).alias("started_at"), F.max(ts).alias("ended_at"),
+        F.count(F.lit(1)).alias("rows"))
+
+
 def share_of_total(df: DataFrame, count_col: str, name: str = "pct") -> DataFrame:
     """Each row's share of the column total in percent, for already
     aggregated rows (the unpartitioned window sees one row per group)."""

@@ -71,6 +71,17 @@ def session_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("post_id", "client_id", "received_at", "prev_received_at", "is_break")
 
 
+def event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per client session of the event log: a session ends when the
+    client's next post comes more than 30 minutes later.  Posts without a
+    client form one group; redelivered copies count as posts."""
+    posts = load(spark, folder, "event_posts", EVENT_POSTS_SCHEMA) \
+        .select("post_id", "client_id", "received_at")
+    out = W.sessions(posts, "client_id", "received_at", ["post_id"], 30)
+    return out.select("client_id", F.col("session_no").cast("long").alias("session_no"),
+                      "started_at", "ended_at", F.col("rows").alias("posts"))
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL.
 
@@ -117,3 +128,13 @@ FROM (SELECT post_id, client_id, received_at,
                AS prev_received_at
       FROM event_posts)
 """
+
+EVENT_SESSIONS_SQL = f"""
+SELECT client_id, CAST(session_no AS BIGINT) AS session_no, min(received_at) AS started_at,
+       max(received_at) AS ended_at, count(*) AS posts
+FROM (SELECT *, 1 + sum(is_break) OVER (PARTITION BY client_id ORDER BY received_at, post_id
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                  AS session_no
+      FROM ({SESSION_BREAKS_SQL}))
+GROUP BY client_id, session_no
+"""

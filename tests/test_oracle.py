@@ -62,6 +62,7 @@ JOBS = [
     (order_windows.rolling_order_value, order_windows.ROLLING_ORDER_VALUE_SQL),
     (order_windows.top_product_per_category, order_windows.TOP_PRODUCT_PER_CATEGORY_SQL),
     (order_windows.session_breaks, order_windows.SESSION_BREAKS_SQL),
+    (order_windows.event_sessions, order_windows.EVENT_SESSIONS_SQL),
     (similarity.co_rated_pairs, similarity.CO_RATED_PAIRS_SQL),
     (similarity.item_cosine, similarity.ITEM_COSINE_SQL),
     (similarity.similar_items, similarity.SIMILAR_ITEMS_SQL),

@@ -116,3 +116,20 @@ def test_pivot_with_anchor(spark):
     got = {r.month: (r.A, r.B) for r in R.pivot_wide(df, "month", "product", "sales", ["A", "B"],
                                                      anchor="A").collect()}
     assert got == {"Jan": (11, 15), "Feb": (12, None)}
+
+
+def test_cumulative_sum_matches_rows_frame(spark):
+    df = _orders(spark, seed=21)
+    w = Window.partitionBy("k").orderBy("d", "id").rowsBetween(Window.unboundedPreceding, 0)
+    _same(W.cumulative_sum(df, "k", "d", ["d", "id"], "v", "s"),
+          df.withColumn("s", F.sum("v").over(w)), ["id", "s"])
+
+
+def test_sessions(spark):
+    t = lambda h, m: datetime.datetime(2024, 1, 1, h, m)
+    rows = [(1, "A", t(10, 0)), (2, "A", t(10, 20)), (3, "A", t(11, 30)), (4, "A", t(11, 45)),
+            (5, "B", t(9, 0))]
+    df = spark.createDataFrame(rows, "id long, user string, ts timestamp_ntz")
+    got = sorted((r.user, r.session_no, r.rows) for r in W.sessions(df, "user", "ts", ["id"])
+                 .collect())
+    assert got == [("A", 1, 2), ("A", 2, 2), ("B", 1, 1)]
