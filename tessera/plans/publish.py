@@ -38,6 +38,15 @@ def _count(df: DataFrame, name: str, col: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(col)).select(F.lit(name).alias("table_name"), col)
 
 
+def cleaning_audit(tables: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Raw and clean row counts per table, from ``{name: (raw, clean)}``; each
+    count is a partial-then-final aggregate, so nothing but the counts
+    leaves the executors."""
+    raw = union_all(*[_count(r, name, "raw_count") for name, (r, _) in tables.items()])
+    clean = union_all(*[_count(c, name, "clean_count") for name, (_, c) in tables.items()])
+    return raw.join(clean, "table_name", "inner").select("table_name", "raw_count", "clean_count")
+
+
 def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
                     preview_rows: int = 10) -> PublishResult:
     """Clean and publish ``raw['customers']``, ``raw['products']`` and
@@ -53,11 +62,7 @@ def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
     products = spark.table(f"{namespace}.products")
     publish_table(clean_orders(raw["orders"], customers, products), f"{namespace}.orders",
                   paths["orders"])
-    raw_counts = union_all(*[_count(raw[t], t, "raw_count") for t in TABLES])
-    clean_counts = union_all(*[_count(spark.table(f"{namespace}.{t}"), t, "clean_count")
-                               for t in TABLES])
-    counts = raw_counts.join(clean_counts, "table_name", "inner") \
-        .select("table_name", "raw_count", "clean_count")
+    counts = cleaning_audit({t: (raw[t], spark.table(f"{namespace}.{t}")) for t in TABLES})
     previews = {t: preview_table(spark, f"{namespace}.{t}", preview_rows) for t in TABLES}
     return PublishResult(namespace, paths, counts, previews)
 

@@ -43,6 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        # Set through SparkContext.setCheckpointDir, which adds a unique child.
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         raise ValueError(

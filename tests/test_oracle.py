@@ -126,3 +126,18 @@ def test_results_not_empty(spark, data_root):
                 graph_jobs.least_connected, order_analytics.customers_without_orders,
                 order_analytics.customers_with_null_spend, order_analytics.top_spender]:
         assert job(spark, folder).count() > 0, job.__name__
+
+
+def test_approximate_customer_counts_within_bound(spark, data_root):
+    folder = data_dir("sf0.01")
+    exact = {r.country: tuple(r) for r in reports.revenue_by_country_query(spark, folder).collect()}
+    approx = {r.country: tuple(r) for r in
+              reports.approx_customers_by_country_query(spark, folder).collect()}
+    assert exact.keys() == approx.keys()
+    for country, row in exact.items():
+        est = approx[country]
+        assert est[2:] == row[2:]
+        if row[1] < 100:
+            assert est[1] == row[1]
+        else:
+            assert abs(est[1] - row[1]) <= 0.1 * row[1]

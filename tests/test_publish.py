@@ -76,3 +76,9 @@ def test_partition_operators(spark):
     assert sum(r.rows for r in profile) == 10 and len(profile) == 4
     tagged = X.tag_partitions(nums, "n").collect()
     assert all(r.tagged.startswith("Partition ") and r.tagged.endswith(f": {r.n}") for r in tagged)
+
+
+def test_cleaning_audit(spark):
+    raw = spark.range(5)
+    got = [tuple(r) for r in publish.cleaning_audit({"t": (raw, raw.where("id > 2"))}).collect()]
+    assert got == [("t", 5, 2)]
