@@ -179,3 +179,11 @@ def later_or_null(earlier: Column | str, later: Column | str) -> Column:
 def key_text(c: Column | str) -> Column:
     """Decimal text of an integer key, for matching against text keys."""
     return _col(c).cast("string")
+
+
+def hour_start(c: Column | str) -> Column:
+    """The start of the hour of a TIMESTAMP_NTZ value, as TIMESTAMP_NTZ,
+    computed from its wall-clock fields so no time zone is involved."""
+    c = _col(c)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c),
+                                F.lit(0), F.lit(0))

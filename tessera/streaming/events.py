@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import hour_start
 from tessera.session import run_folder
 from tessera.sources.tables import EVENT_POSTS_SCHEMA
 
@@ -87,9 +88,13 @@ def write_event_log(posts: DataFrame, log_dir: str, rows_dir: str, checkpoint: s
     lines = log_lines(ingest_events(posts))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("log_line").alias("value")).write.mode("overwrite") \
+        rows_path = f"{rows_dir}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(rows_path)
+        # The text log is written from the saved rows, so the batch's input
+        # is read and parsed only once.
+        written = batch.sparkSession.read.parquet(rows_path)
+        written.select(F.col("log_line").alias("value")).write.mode("overwrite") \
             .text(f"{log_dir}/batch={batch_id}")
-        batch.write.mode("overwrite").parquet(f"{rows_dir}/batch={batch_id}")
 
     run_to_end(lines.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -113,7 +118,7 @@ def hourly_counts_to_folder(posts: DataFrame, out_dir: str, checkpoint: str) ->
     hour, however late they arrive.
     """
     events = ingest_events(posts).dropDuplicates(["post_id"])
-    counts = events.groupBy("type", F.date_trunc("hour", "received_at").alias("hour")) \
+    counts = events.groupBy("type", hour_start("received_at").alias("hour")) \
         .agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

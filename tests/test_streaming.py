@@ -60,7 +60,8 @@ def test_event_streams_resume_without_loss_or_repeats(spark, scratch):
     assert _rows(spark.read.parquet(f"{out}/events")) == _rows(accepted)
     assert _rows(spark.read.parquet(f"{out}/unique")) == _rows(batch.distinct())
     expected_counts = accepted.dropDuplicates(["post_id"]).groupBy(
-        "type", F.date_trunc("hour", "received_at").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+        "type", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour")
+    ).agg(F.count(F.lit(1)).alias("n"))
     assert _rows(E.current_hourly_counts(spark, f"{out}/counts")) == _rows(expected_counts)
     lines = spark.read.text(f"{out}/log").select(F.col("value").alias("log_line"))
     assert _rows(lines) == _rows(E.log_lines(accepted).select("log_line"))
