@@ -179,6 +179,24 @@ def discount_impact(orders: DataFrame) -> DataFrame:
     ).orderBy(F.col("total_revenue").desc_nulls_last())
 
 
+def reorder_candidates(products: DataFrame, orders: DataFrame, days: int = 90,
+                       below: int = 10) -> DataFrame:
+    """Products with fewer than ``below`` units in stock, with the units sold
+    over the last ``days`` days of orders (ending at the latest order date),
+    busiest first.  Orders are summed per product before the join, and the
+    latest date is a scalar subquery."""
+    latest = orders.agg(F.max("order_date")).scalar()
+    recent = orders.where(F.col("order_date") > F.date_sub(latest, days)) \
+        .groupBy("product_id").agg(F.sum("quantity").alias("units_sold_recent"))
+    low = products.where(F.col("stock_quantity") < below)
+    out = low.join(recent, "product_id", "left").select(
+        "product_id", "product_name", "category", "stock_quantity",
+        stock_status().alias("stock_status"),
+        F.coalesce(F.col("units_sold_recent"), F.lit(0)).cast("long").alias("units_sold_90d"))
+    return out.orderBy(F.col("units_sold_90d").desc(), F.col("stock_quantity"),
+                       F.col("product_id"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of raw exports.
 
@@ -222,6 +240,11 @@ def discount_impact_query(spark: SparkSession, folder: str) -> DataFrame:
     return discount_impact(cleaned_tables(spark, folder)[2])
 
 
+def reorder_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
+    _, products, orders = cleaned_tables(spark, folder)
+    return reorder_candidates(products, orders)
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL.
 
@@ -291,3 +314,16 @@ SELECT payment_method, count(*) AS order_count, round(avg(discount_pct), 1) AS a
 FROM clean_orders WHERE payment_method IS NOT NULL
 GROUP BY payment_method ORDER BY total_revenue DESC NULLS LAST
 """)
+
+REORDER_CANDIDATES_SQL = with_clean_tables("""
+SELECT p.product_id, p.product_name, p.category, p.stock_quantity,
+       CASE WHEN p.stock_quantity = 0 THEN 'Out of Stock' ELSE 'Critical — Reorder Now' END
+         AS stock_status,
+       CAST(COALESCE(r.units, 0) AS BIGINT) AS units_sold_90d
+FROM clean_products p
+LEFT JOIN (SELECT product_id, sum(quantity) AS units FROM clean_orders
+           WHERE order_date > (SELECT max(order_date) FROM clean_orders) - INTERVAL 90 DAY
+           GROUP BY product_id) r ON p.product_id = r.product_id
+WHERE p.stock_quantity < 10
+ORDER BY units_sold_90d DESC, p.stock_quantity, p.product_id
+""")
