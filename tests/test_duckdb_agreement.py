@@ -7,7 +7,7 @@ import pytest
 from tessera.plans import (field_rules, graph_jobs, order_analytics, order_windows, publish,
                            reports, retail, server_logs, similarity)
 from tessera.streaming import events
-from tests.oracle_check import check, data_dir
+from tests.duckdb_check import check, data_dir
 
 JOBS = [
     (field_rules.normalize_nulls, field_rules.NORMALIZE_NULLS_SQL),

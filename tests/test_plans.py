@@ -6,7 +6,7 @@ from tessera.operators import relational as R
 from tessera.operators import windows as W
 from tessera.plans import (field_rules, graph_jobs, order_analytics, order_windows, reports,
                            server_logs, similarity)
-from tests.oracle_check import data_dir
+from tests.duckdb_check import data_dir
 
 
 def plan(df) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
 from tessera.plans import retail
-from tests.oracle_check import data_dir
+from tests.duckdb_check import data_dir
 
 ALPHABET = "0123456789" * 3 + "+-.,$ \t/eExXaP"
 

@@ -8,7 +8,7 @@ from tessera.operators import partitions as X
 from tessera.plans import publish
 from tessera.sources import catalog, files
 from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA
-from tests.oracle_check import data_dir
+from tests.duckdb_check import data_dir
 
 
 def test_pipeline_publishes_checked_tables_and_reruns_the_same(spark, scratch):

@@ -11,7 +11,7 @@ from tessera.plans.retail import (ORDER_REQUIRED, clean_customers, clean_product
                                   product_keys, raw_customers, raw_products, typed_orders)
 from tessera.streaming import events as E
 from tessera.streaming import orders as O
-from tests.oracle_check import data_dir
+from tests.duckdb_check import data_dir
 
 
 def _split(src, dest_dir, name, parts):
