@@ -82,3 +82,29 @@ def test_cleaning_audit(spark):
     raw = spark.range(5)
     got = [tuple(r) for r in publish.cleaning_audit({"t": (raw, raw.where("id > 2"))}).collect()]
     assert got == [("t", 5, 2)]
+
+
+def test_reports_from_published_tables(spark, scratch):
+    from tessera import jobs
+    from tessera.plans import retail
+    folder = data_dir("odd")
+    publish.retail_pipeline(publish.read_raw_exports(spark, folder), "jobs_test",
+                            os.path.join(scratch, "pub"))
+    from_tables = jobs.all_reports(jobs.published_tables(spark, "jobs_test"))
+    customers, products, orders = retail.cleaned_tables(spark, folder)
+    direct = jobs.all_reports({"customers": customers, "products": products, "orders": orders})
+    for name in ["revenue_by_category", "monthly_revenue", "revenue_by_country",
+                 "buyer_segments", "reorder_candidates"]:
+        assert sorted(map(tuple, from_tables[name].collect()), key=str) == \
+            sorted(map(tuple, direct[name].collect()), key=str), name
+    plan = from_tables["revenue_by_category"]._jdf.queryExecution().executedPlan().toString()
+    # Reading the typed table scans only the columns the report uses.
+    assert "ReadSchema: struct<product_id:string,quantity:int,total_amount:double>" in plan
+
+
+def test_jobs_command_line(spark, scratch):
+    from tessera import jobs
+    folder = data_dir("odd")
+    jobs.main(["clean-publish", "--source", folder, "--namespace", "cli_test"])
+    jobs.main(["reports", "--namespace", "cli_test", "--out", os.path.join(scratch, "reports")])
+    assert spark.read.parquet(os.path.join(scratch, "reports", "monthly_revenue")).count() > 0
