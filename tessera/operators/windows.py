@@ -151,6 +151,30 @@ def cumulative_sum(df: DataFrame, key: str | list[str], block: Column | str,
     return out.withColumn(name, total).drop("_block", "_before")
 
 
+def max_before(df: DataFrame, block: Column | str, order: list[str], value: str,
+               name: str = "max_before") -> DataFrame:
+    """Largest ``value`` over all rows that come earlier in the global order
+    of ``order`` (null for the first row), without a single-partition window
+    over all rows.
+
+    Rows are grouped into blocks by ``block`` (non-decreasing along the
+    order, for example an id range); each block takes a running maximum of
+    its own rows, and the maximum of all earlier blocks comes from a table
+    with one row per block.
+    """
+    rows = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
+    w_in = Window.partitionBy("_block").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_in_max", F.max(value).over(w_in))
+    per_block = rows.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    # One row per block, so this unpartitioned window sees only the blocks.
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = per_block.withColumn("_earlier_max", F.max("_block_max").over(earlier))
+    out = _join_blocks(rows, per_block.drop("_block_max"), ["_block"])
+    return out.withColumn(name, F.greatest("_in_max", "_earlier_max")) \
+        .drop("_block", "_in_max", "_earlier_max")
+
+
 def session_breaks(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[str],
                    gap_minutes: int = 30, block: Column | None = None,
                    prev_name: str = "prev_ts", flag_name: str = "is_break") -> DataFrame:

@@ -4,7 +4,7 @@ the smallest regular scale."""
 
 import pytest
 
-from tessera.plans import (field_rules, graph_jobs, order_analytics, order_windows, publish,
+from tessera.plans import (event_reports, field_rules, graph_jobs, order_analytics, order_windows, publish,
                            reports, retail, server_logs, similarity)
 from tessera.streaming import events
 from tests.duckdb_check import check, data_dir
@@ -64,6 +64,7 @@ JOBS = [
     (order_windows.top_product_per_category, order_windows.TOP_PRODUCT_PER_CATEGORY_SQL),
     (order_windows.session_breaks, order_windows.SESSION_BREAKS_SQL),
     (order_windows.event_sessions, order_windows.EVENT_SESSIONS_SQL),
+    (event_reports.late_event_report, event_reports.LATE_EVENT_REPORT_SQL),
     (similarity.co_rated_pairs, similarity.CO_RATED_PAIRS_SQL),
     (similarity.item_cosine, similarity.ITEM_COSINE_SQL),
     (similarity.similar_items, similarity.SIMILAR_ITEMS_SQL),

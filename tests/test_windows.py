@@ -133,3 +133,13 @@ def test_sessions(spark):
     got = sorted((r.user, r.session_no, r.rows) for r in W.sessions(df, "user", "ts", ["id"])
                  .collect())
     assert got == [("A", 1, 2), ("A", 2, 2), ("B", 1, 1)]
+
+
+def test_max_before_matches_global_window(spark):
+    rnd = random.Random(4)
+    rows = [(i, rnd.randrange(1000)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id long, v long")
+    plain = df.withColumn("m", F.max("v").over(
+        Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)))
+    got = W.max_before(df, F.floor(F.col("id") / 37), ["id"], "v", "m")
+    _same(got, plain, ["id", "m"])
