@@ -137,6 +137,14 @@ def fill_constant(df: DataFrame, values: dict[str, object]) -> DataFrame:
     return df.fillna(values)
 
 
+def dedupe_impute_filter(df: DataFrame, keys: Iterable[str], mean_col: str,
+                         constants: dict[str, object], predicate: Column) -> DataFrame:
+    """Deduplicate on ``keys``, fill ``mean_col`` with its mean over the
+    deduplicated rows, fill other nulls with constants, then filter."""
+    out = fill_mean(deduplicate(df, list(keys)), mean_col)
+    return fill_constant(out, constants).where(predicate)
+
+
 def deduplicate(df: DataFrame, keys: str | Iterable[str]) -> DataFrame:
     """One row per key; null keys form one group.
 

@@ -139,10 +139,9 @@ def dedupe_impute_filter(spark: SparkSession, folder: str) -> DataFrame:
     """One customer per (first name, last name, country), missing points
     filled with the mean, missing country 'Unknown', then over 30 points."""
     customers = clean_customers(raw_customers(spark, folder))
-    out = C.deduplicate(customers, ["first_name", "last_name", "country"])
-    out = C.fill_mean(out, "loyalty_points")
-    out = C.fill_constant(out, {"country": "Unknown"})
-    return R.filter_rows(out, F.col("loyalty_points") > 30)
+    return C.dedupe_impute_filter(customers, ["first_name", "last_name", "country"],
+                                  "loyalty_points", {"country": "Unknown"},
+                                  F.col("loyalty_points") > 30)
 
 
 def duplicate_order_ids(spark: SparkSession, folder: str) -> DataFrame:
