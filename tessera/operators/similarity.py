@@ -110,8 +110,11 @@ def similar_items(scored: DataFrame, item_id: int, min_score: float = 0.97,
 def top_similar_per_item(strong: DataFrame, k: int = 10) -> DataFrame:
     """For every item in a strong pair, its k best partners (ties broken by
     the partner's id); each pair counts for both of its items."""
-    both = strong.select(F.col("item1").alias("item_id"), F.col("item2").alias("similar_item_id"),
-                         "score", "num_pairs").unionByName(
-        strong.select(F.col("item2").alias("item_id"), F.col("item1").alias("similar_item_id"),
-                      "score", "num_pairs"))
+    # Both orientations come from one pass over the strong pairs (an explode,
+    # not a union that would score the pairs twice).
+    sides = F.explode(F.array(
+        F.struct(F.col("item1").alias("item_id"), F.col("item2").alias("similar_item_id")),
+        F.struct(F.col("item2").alias("item_id"), F.col("item1").alias("similar_item_id"))))
+    both = strong.select(sides.alias("_side"), "score", "num_pairs") \
+        .select("_side.item_id", "_side.similar_item_id", "score", "num_pairs")
     return top_per_group(both, "item_id", [F.col("score").desc(), F.col("similar_item_id")], k)

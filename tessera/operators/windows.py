@@ -63,10 +63,12 @@ def previous_value(df: DataFrame, key: str | list[str], block: Column | str,
     key's previous block.  The order must be total for a unique answer.
     """
     keys = _cols(key)
-    rows = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
+    base = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
     w_in = Window.partitionBy(*keys, "_block").orderBy(*order)
-    rows = rows.withColumns({name: F.lag(value).over(w_in), "_rn": F.row_number().over(w_in)})
-    last = rows.groupBy(*keys, "_block").agg(
+    rows = base.withColumns({name: F.lag(value).over(w_in), "_rn": F.row_number().over(w_in)})
+    # The per-block last value is an aggregate of the input, not of the
+    # windowed rows, so the window runs once.
+    last = base.groupBy(*keys, "_block").agg(
         F.max_by(F.col(value), F.struct(*order)).alias("_last"))
     last = last.withColumn(
         "_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")))
@@ -99,18 +101,19 @@ def rolling_average(df: DataFrame, key: str | list[str], block: Column | str,
     data = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
     w_in = Window.partitionBy(*keys, "_block").orderBy(*order)
     frame = w_in.rowsBetween(-back, 0)
+    whole = Window.partitionBy(*keys, "_block")
     data = data.withColumns({
         "_rn": F.row_number().over(w_in),
         "_in_sum": F.sum(value).over(frame),
-        "_in_n": F.count(value).over(frame)})
-    # Tail of each block: its last `back` rows, oldest first.
-    w_rev = Window.partitionBy(*keys, "_block").orderBy(*[F.col(c).desc() for c in order])
-    tails = (df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
-             .withColumn("_rrn", F.row_number().over(w_rev)).where(F.col("_rrn") <= back)
+        "_in_n": F.count(value).over(frame),
+        "_block_rows": F.count(F.lit(1)).over(whole)})
+    # Tail of each block: its last `back` rows, oldest first, at most `back`
+    # values per block.
+    tails = (data.where(F.col("_rn") > F.col("_block_rows") - back)
              .groupBy(*keys, "_block")
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("_rrn"),
-                                                       F.col(value).cast("double").alias("v"))),
-                               asc=False).alias("_tail")))
+             .agg(F.sort_array(F.collect_list(F.struct(F.col("_rn"),
+                                                       F.col(value).cast("double").alias("v"))))
+                  .alias("_tail")))
     tails = tails.withColumn("_tail", F.transform("_tail", lambda s: s["v"]))
     w_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(-back, -1)
     tails = tails.withColumn("_prev", F.flatten(F.collect_list("_tail").over(w_blocks)))
@@ -125,7 +128,7 @@ def rolling_average(df: DataFrame, key: str | list[str], block: Column | str,
     total_n = F.col("_in_n") + F.size(carried)
     total = F.coalesce(F.col("_in_sum"), F.lit(0.0)) + ext_sum
     out = out.withColumn(name, F.when(total_n > 0, total / total_n))
-    return out.drop("_block", "_rn", "_in_sum", "_in_n", "_prev")
+    return out.drop("_block", "_rn", "_in_sum", "_in_n", "_block_rows", "_prev")
 
 
 def cumulative_sum(df: DataFrame, key: str | list[str], block: Column | str,
