@@ -140,11 +140,11 @@ def cumulative_sum(df: DataFrame, key: str | list[str], block: Column | str,
     earlier blocks, taken from a per-block table.
     """
     keys = _cols(key)
-    rows = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
+    base = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
     w_in = Window.partitionBy(*keys, "_block").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn(name, F.sum(value).over(w_in))
-    totals = rows.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
+    rows = base.withColumn(name, F.sum(value).over(w_in))
+    totals = base.groupBy(*keys, "_block").agg(F.sum(value).alias("_block_sum"))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("_before", F.sum("_block_sum").over(earlier))
     out = _join_blocks(rows, totals.drop("_block_sum"), keys + ["_block"])
@@ -165,11 +165,11 @@ def max_before(df: DataFrame, block: Column | str, order: list[str], value: str,
     its own rows, and the maximum of all earlier blocks comes from a table
     with one row per block.
     """
-    rows = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
+    base = df.withColumn("_block", block if isinstance(block, Column) else F.col(block))
     w_in = Window.partitionBy("_block").orderBy(*order) \
         .rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_in_max", F.max(value).over(w_in))
-    per_block = rows.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    rows = base.withColumn("_in_max", F.max(value).over(w_in))
+    per_block = base.groupBy("_block").agg(F.max(value).alias("_block_max"))
     # One row per block, so this unpartitioned window sees only the blocks.
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     per_block = per_block.withColumn("_earlier_max", F.max("_block_max").over(earlier))
