@@ -183,11 +183,13 @@ def reorder_candidates(products: DataFrame, orders: DataFrame, days: int = 90,
                        below: int = 10) -> DataFrame:
     """Products with fewer than ``below`` units in stock, with the units sold
     over the last ``days`` days of orders (ending at the latest order date),
-    busiest first.  Orders are summed per product before the join, and the
+    busiest first.  Orders are first summed per product and day; the latest
+    date and the recent totals both come from that small table, and the
     latest date is a scalar subquery."""
-    latest = orders.agg(F.max("order_date")).scalar()
-    recent = orders.where(F.col("order_date") > F.date_sub(latest, days)) \
-        .groupBy("product_id").agg(F.sum("quantity").alias("units_sold_recent"))
+    per_day = orders.groupBy("product_id", "order_date").agg(F.sum("quantity").alias("units"))
+    latest = per_day.agg(F.max("order_date")).scalar()
+    recent = per_day.where(F.col("order_date") > F.date_sub(latest, days)) \
+        .groupBy("product_id").agg(F.sum("units").alias("units_sold_recent"))
     low = products.where(F.col("stock_quantity") < below)
     out = low.join(recent, "product_id", "left").select(
         "product_id", "product_name", "category", "stock_quantity",
