@@ -1,0 +1 @@
+"""Column expressions for parsing messy text and exact money arithmetic."""

@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: cleaning, relational, windows,
+similarity, graph, text and partition operators."""

@@ -1,0 +1 @@
+"""Readers, writers, table schemas and catalog helpers."""
