@@ -15,6 +15,8 @@ from tessera.sources.tables import RATINGS_SCHEMA, TITLES_SCHEMA, load
 CHOSEN_ITEM = 1
 MIN_SCORE = 0.97
 MIN_SUPPORT = 50
+
+# Title shown for an item that the title catalog lacks, followed by its id.
 TITLE_FALLBACK = "Movie ID "
 
 
