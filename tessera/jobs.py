@@ -40,6 +40,7 @@ def all_reports(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "buyer_segments": reports.buyer_segments(o),
         "discount_impact": reports.discount_impact(o),
         "reorder_candidates": reports.reorder_candidates(p, o),
+        "order_cohorts": reports.order_cohorts(o),
     }
 
 

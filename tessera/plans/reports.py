@@ -199,6 +199,20 @@ def reorder_candidates(products: DataFrame, orders: DataFrame, days: int = 90,
                        F.col("product_id"))
 
 
+def order_cohorts(orders: DataFrame) -> DataFrame:
+    """Retention by first-order month: for each cohort (the month of a
+    customer's first order) and each month since then, how many of its
+    customers ordered.  Orders are reduced to distinct (customer, month)
+    pairs before anything is joined."""
+    months = orders.select("customer_id", F.trunc("order_date", "month").alias("month")) \
+        .distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    active = months.join(first, "customer_id", "inner")
+    since = F.months_between("month", "cohort_month").cast("int")
+    return active.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers")).orderBy("cohort_month", "months_since")
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of raw exports.
 
@@ -242,6 +256,10 @@ def discount_impact_query(spark: SparkSession, folder: str) -> DataFrame:
     return discount_impact(cleaned_tables(spark, folder)[2])
 
 
+def order_cohorts_query(spark: SparkSession, folder: str) -> DataFrame:
+    return order_cohorts(cleaned_tables(spark, folder)[2])
+
+
 def reorder_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
     _, products, orders = cleaned_tables(spark, folder)
     return reorder_candidates(products, orders)
@@ -329,3 +347,13 @@ LEFT JOIN (SELECT product_id, sum(quantity) AS units FROM clean_orders
 WHERE p.stock_quantity < 10
 ORDER BY units_sold_90d DESC, p.stock_quantity, p.product_id
 """)
+
+ORDER_COHORTS_SQL = with_clean_tables("""
+SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, m.month) AS INTEGER) AS months_since,
+       count(*) AS customers
+FROM (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+      FROM clean_orders) m
+JOIN (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month
+      FROM clean_orders GROUP BY customer_id) f ON m.customer_id = f.customer_id
+GROUP BY 1, 2 ORDER BY 1, 2
+""")

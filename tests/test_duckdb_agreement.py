@@ -57,6 +57,7 @@ JOBS = [
     (reports.buyer_segments_query, reports.BUYER_SEGMENTS_SQL),
     (reports.discount_impact_query, reports.DISCOUNT_IMPACT_SQL),
     (reports.reorder_candidates_query, reports.REORDER_CANDIDATES_SQL),
+    (reports.order_cohorts_query, reports.ORDER_COHORTS_SQL),
     (order_windows.running_spend, order_windows.RUNNING_SPEND_SQL),
     (order_windows.previous_order_value, order_windows.PREVIOUS_ORDER_VALUE_SQL),
     (order_windows.order_value_change, order_windows.ORDER_VALUE_CHANGE_SQL),
