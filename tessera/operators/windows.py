@@ -18,6 +18,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.parsing import hour_start
+
 
 def _cols(cols: str | Iterable[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -184,7 +186,7 @@ def session_breaks(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[
     """Previous timestamp per key and a 0/1 flag for a gap of more than
     ``gap_minutes``; a key's first row is flagged 0.  Rows are blocked by
     the hour of ``ts`` unless another block is given."""
-    block = block if block is not None else F.date_trunc("hour", F.col(ts))
+    block = block if block is not None else hour_start(ts)
     out = previous_value(df, key, block, [ts, *tiebreak], ts, prev_name)
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     return out.withColumn(flag_name, F.when(F.col(ts) - F.col(prev_name) > gap, 1)
@@ -197,7 +199,7 @@ def sessions(df: DataFrame, key: str | list[str], ts: str, tiebreak: list[str],
     than ``gap_minutes``.  Returns the key, session_no (1 for the first),
     started_at, ended_at and rows."""
     keys = _cols(key)
-    hour = F.date_trunc("hour", F.col(ts))
+    hour = hour_start(ts)
     marked = session_breaks(df, keys, ts, tiebreak, gap_minutes, prev_name="_prev",
                             flag_name="_break")
     numbered = cumulative_sum(marked, keys, hour, [ts, *tiebreak], "_break", "session_no")
