@@ -269,11 +269,16 @@ def reorder_candidates_query(spark: SparkSession, folder: str) -> DataFrame:
 # Expected results as DuckDB SQL.
 
 _MONEY = "CAST(round(sum(CAST({x} AS DECIMAL(38,10))), 2) AS DOUBLE)"
+# A mean of non-negative values rounded half away from zero in exact integer
+# arithmetic (units of 1e-10), so no float step decides a rounding boundary.
+_MEAN = ("CASE WHEN count({x}) > 0 THEN CAST((2 * CAST(sum(CAST({x} AS DECIMAL(38,10)))"
+         " * 10000000000 AS HUGEINT) + count({x}) * (10 ** (10 - {p}))::HUGEINT)"
+         " // (2 * count({x}) * (10 ** (10 - {p}))::HUGEINT) AS DOUBLE) / (10 ** {p}) END")
 
 REVENUE_BY_CATEGORY_SQL = with_clean_tables(f"""
 SELECT p.category, count(*) AS total_orders, CAST(sum(o.quantity) AS BIGINT) AS units_sold,
        {_MONEY.format(x='o.total_amount')} AS total_revenue,
-       round(avg(o.total_amount), 2) AS avg_order_value
+       {_MEAN.format(x='o.total_amount', p=2)} AS avg_order_value
 FROM clean_orders o JOIN clean_products p ON o.product_id = p.product_id
 GROUP BY p.category ORDER BY total_revenue DESC NULLS LAST
 """)
@@ -312,14 +317,15 @@ FROM clean_products ORDER BY stock_quantity ASC NULLS LAST
 REVENUE_BY_COUNTRY_SQL = with_clean_tables(f"""
 SELECT c.country, count(DISTINCT c.customer_id) AS customer_count, count(*) AS total_orders,
        {_MONEY.format(x='o.total_amount')} AS total_revenue,
-       round(avg(o.total_amount), 2) AS avg_order_value
+       {_MEAN.format(x='o.total_amount', p=2)} AS avg_order_value
 FROM clean_customers c JOIN clean_orders o ON CAST(c.customer_id AS VARCHAR) = o.customer_id
 GROUP BY c.country ORDER BY total_revenue DESC NULLS LAST
 """)
 
-BUYER_SEGMENTS_SQL = with_clean_tables("""
-SELECT buyer_segment, count(*) AS customer_count, round(avg(spend), 2) AS avg_lifetime_spend
-FROM (SELECT customer_id, sum(total_amount) AS spend,
+BUYER_SEGMENTS_SQL = with_clean_tables(f"""
+SELECT buyer_segment, count(*) AS customer_count,
+       {_MEAN.format(x='spend', p=2)} AS avg_lifetime_spend
+FROM (SELECT customer_id, sum(CAST(total_amount AS DECIMAL(38,10))) AS spend,
              CASE WHEN count(*) = 1 THEN 'One-Time Buyer'
                   WHEN count(*) <= 5 THEN 'Occasional Buyer' ELSE 'Loyal Buyer' END
                AS buyer_segment
@@ -328,8 +334,9 @@ GROUP BY buyer_segment ORDER BY customer_count DESC
 """)
 
 DISCOUNT_IMPACT_SQL = with_clean_tables(f"""
-SELECT payment_method, count(*) AS order_count, round(avg(discount_pct), 1) AS avg_discount_pct,
-       round(avg(total_amount), 2) AS avg_order_value,
+SELECT payment_method, count(*) AS order_count,
+       {_MEAN.format(x='discount_pct', p=1)} AS avg_discount_pct,
+       {_MEAN.format(x='total_amount', p=2)} AS avg_order_value,
        {_MONEY.format(x='total_amount')} AS total_revenue
 FROM clean_orders WHERE payment_method IS NOT NULL
 GROUP BY payment_method ORDER BY total_revenue DESC NULLS LAST

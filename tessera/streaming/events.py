@@ -60,8 +60,12 @@ def ingest_events(posts: DataFrame) -> DataFrame:
 
 def log_lines(events: DataFrame) -> DataFrame:
     """``[HH:mm:ss] <TYPE> EVENT: <message>`` per accepted event."""
-    line = F.concat(F.lit("["), F.date_format("received_at", "HH:mm:ss"), F.lit("] "),
-                    F.upper("type"), F.lit(" EVENT: "), F.col("message"))
+    # The clock time comes from the timestamp's own fields, so no session
+    # time zone (or daylight-saving gap) can shift it.
+    ts = F.col("received_at")
+    clock = F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
+    line = F.concat(F.lit("["), clock, F.lit("] "), F.upper("type"), F.lit(" EVENT: "),
+                    F.col("message"))
     return events.select("post_id", line.alias("log_line"))
 
 

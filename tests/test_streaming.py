@@ -115,3 +115,18 @@ def test_incremental_orders_keep_one_valid_row_per_id(spark, scratch):
     all_copies_valid = C.normalize_nulls(raw).groupBy("order_id").count().join(
         candidates.groupBy("order_id").count(), ["order_id", "count"], "inner")
     assert {r.order_id for r in all_copies_valid.collect()} <= set(ids)
+
+
+def test_log_clock_ignores_session_time_zone(spark):
+    posts = spark.createDataFrame([(1, "/event/order", '{"message":"m"}')],
+                                  "post_id long, route string, body string").withColumns({
+        # 02:30 on this date falls in a daylight-saving gap in Los Angeles.
+        "received_at": F.lit("2024-03-10 02:30:05").cast("timestamp_ntz"),
+        "client_id": F.lit(None).cast("string")})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        line = E.log_lines(E.ingest_events(posts)).collect()[0].log_line
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert line == "[02:30:05] ORDER EVENT: m"
