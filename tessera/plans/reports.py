@@ -301,7 +301,8 @@ FROM clean_orders GROUP BY 1 ORDER BY 1
 
 STATUS_BREAKDOWN_SQL = with_clean_tables(f"""
 SELECT order_status, count(*) AS order_count,
-       round(count(*) * 100.0 / (SELECT count(*) FROM clean_orders), 2) AS pct_of_total,
+       CAST((2 * count(*) * 10000 + (SELECT count(*) FROM clean_orders))
+            // (2 * (SELECT count(*) FROM clean_orders)) AS DOUBLE) / 100 AS pct_of_total,
        {_MONEY.format(x='total_amount')} AS total_value
 FROM clean_orders GROUP BY order_status ORDER BY order_count DESC
 """)
