@@ -8,7 +8,10 @@ or ``python -m tessera.jobs``).
 
 ``clean-publish`` cleans the raw exports once and publishes the tables;
 ``reports`` then reads the published, typed tables, so each report scans
-only the columns it needs instead of re-cleaning the raw text.
+only the columns it needs instead of re-cleaning the raw text.  Run in
+separate processes, the two steps need a persistent catalog (for example a
+Hive metastore) so that the second finds the tables.  Output folders must be
+new; nothing existing is deleted.
 """
 
 from __future__ import annotations
@@ -69,7 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         result.counts.show(truncate=False)
     elif args.command == "reports":
         for name, df in all_reports(published_tables(spark, args.namespace)).items():
-            df.write.mode("overwrite").parquet(f"{args.out}/{name}")
+            df.write.mode("errorifexists").parquet(f"{args.out}/{name}")
     elif args.command == "similarity":
         similarity.similarity_run(similarity.ratings(spark, args.source),
                                   similarity.titles(spark, args.source), args.item,

@@ -55,13 +55,15 @@ def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
     a preview of each published table."""
     spark = raw["orders"].sparkSession
     ensure_namespace(spark, namespace, location)
-    paths = {t: f"{location}/{t}" for t in TABLES}
-    publish_table(clean_customers(raw["customers"]), f"{namespace}.customers", paths["customers"])
-    publish_table(clean_products(raw["products"]), f"{namespace}.products", paths["products"])
+    paths = {
+        "customers": publish_table(clean_customers(raw["customers"]), f"{namespace}.customers",
+                                   f"{location}/customers"),
+        "products": publish_table(clean_products(raw["products"]), f"{namespace}.products",
+                                  f"{location}/products")}
     customers = spark.table(f"{namespace}.customers")
     products = spark.table(f"{namespace}.products")
-    publish_table(clean_orders(raw["orders"], customers, products), f"{namespace}.orders",
-                  paths["orders"])
+    paths["orders"] = publish_table(clean_orders(raw["orders"], customers, products),
+                                    f"{namespace}.orders", f"{location}/orders")
     counts = cleaning_audit({t: (raw[t], spark.table(f"{namespace}.{t}")) for t in TABLES})
     previews = {t: preview_table(spark, f"{namespace}.{t}", preview_rows) for t in TABLES}
     return PublishResult(namespace, paths, counts, previews)

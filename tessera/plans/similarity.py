@@ -63,7 +63,7 @@ def similarity_run(ratings_df: DataFrame, titles_df: DataFrame, item_id: int, ou
                    min_score: float = MIN_SCORE, min_support: int = MIN_SUPPORT,
                    k: int = 10) -> DataFrame:
     """Whole similarity job: score every co-rated pair and save them under
-    ``out_dir/pairs`` (replacing earlier output), save the strong pairs of
+    ``out_dir/pairs`` (``out_dir`` must be a new folder), save the strong pairs of
     ``item_id`` under ``out_dir/item=<id>``, and return its k best partners
     with their titles (similar_item_id, title, score, strength).
 
@@ -72,11 +72,11 @@ def similarity_run(ratings_df: DataFrame, titles_df: DataFrame, item_id: int, ou
     """
     spark = ratings_df.sparkSession
     pairs_path = f"{out_dir}/pairs"
-    S.item_cosine(ratings_df).write.mode("overwrite").parquet(pairs_path)
+    S.item_cosine(ratings_df).write.mode("errorifexists").parquet(pairs_path)
     saved = spark.read.parquet(pairs_path)
     kept = S.similar_items(saved, item_id, min_score, min_support, k=None)
     item_path = f"{out_dir}/item={item_id}"
-    kept.write.mode("overwrite").parquet(item_path)
+    kept.write.mode("errorifexists").parquet(item_path)
     best = R.top_k(spark.read.parquet(item_path),
                    [F.col("score").desc(), F.col("similar_item_id")], k)
     named = _named(best, titles_df)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,17 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
 
 
-def publish_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> str:
-    """Create or replace table ``name`` with the rows of ``df``, stored at
-    ``path``; an earlier version is replaced whole.  Returns the name."""
+def publish_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> str:
+    """Create or replace table ``name`` with the rows of ``df``.
+
+    Each version is written to a new folder under ``location`` and the table
+    is then pointed at it, so readers switch from the old version to the new
+    one whole.  Earlier versions' files are left in place for a retention
+    job to remove.  Returns the folder of the new version.
+    """
+    path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
-    return name
+    return path
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:

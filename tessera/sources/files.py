@@ -51,12 +51,14 @@ def make_table(spark: SparkSession, rows_or_range, schema=None,
 
 
 def write_parquet(df: DataFrame, path: str) -> str:
-    """Write a Parquet folder, replacing what was there; returns the path."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a new Parquet folder and return its path.  The folder must not
+    exist yet: existing data is never deleted.  To replace a table, write a
+    new folder and point the table at it (see ``publish_table``)."""
+    df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def write_text_lines(df: DataFrame, col: str, path: str) -> str:
-    """Write one text line per row, replacing the folder; returns the path."""
-    df.select(F.col(col).alias("value")).write.mode("overwrite").text(path)
+    """Write one text line per row into a new folder; returns the path."""
+    df.select(F.col(col).alias("value")).write.mode("errorifexists").text(path)
     return path

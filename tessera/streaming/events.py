@@ -4,9 +4,10 @@ Posts arrive as rows of (post_id, received_at, route, client_id, body).  A
 post is accepted when its route names a known event type and its body is a
 JSON object whose ``message`` is a JSON string.  The jobs keep their
 progress in a checkpoint folder, so a stopped job resumes where it left
-off without losing or repeating rows; sinks are either Spark's file sink
-(exactly-once through its commit log) or per-batch folders written with
-overwrite, which makes a replayed batch replace its own output.
+off without losing or repeating rows.  Sinks are Spark's file sink
+(exactly-once through its commit log) or, for counts kept in update mode,
+appended batches whose readers take the latest update per group, which a
+replayed batch cannot change.  No job deletes existing output.
 """
 
 from __future__ import annotations
@@ -86,21 +87,17 @@ def ingest_to_table(posts: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def write_event_log(posts: DataFrame, log_dir: str, rows_dir: str, checkpoint: str) -> None:
     """Append one text line per accepted event to ``log_dir`` and keep the
-    (post_id, log_line) rows in ``rows_dir``.  Each micro-batch writes its
-    own ``batch=<id>`` folders with overwrite, so a batch replayed after a
-    failure replaces its partial output instead of duplicating it."""
-    lines = log_lines(ingest_events(posts))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows_path = f"{rows_dir}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(rows_path)
-        # The text log is written from the saved rows, so the batch's input
-        # is read and parsed only once.
-        written = batch.sparkSession.read.parquet(rows_path)
-        written.select(F.col("log_line").alias("value")).write.mode("overwrite") \
-            .text(f"{log_dir}/batch={batch_id}")
+    (post_id, log_line) rows in ``rows_dir``.
 
-    run_to_end(lines.writeStream.foreachBatch(write_batch), checkpoint)
+    Both outputs are Spark file sinks, whose commit logs make each
+    micro-batch land exactly once even when a batch is replayed after a
+    failure; each sink keeps its own progress under ``checkpoint``.
+    """
+    lines = log_lines(ingest_events(posts))
+    run_to_end(lines.select(F.col("log_line").alias("value")).writeStream.format("text")
+               .option("path", log_dir).outputMode("append"), f"{checkpoint}/text")
+    run_to_end(lines.writeStream.format("parquet").option("path", rows_dir)
+               .outputMode("append"), f"{checkpoint}/rows")
 
 
 def dedupe_to_table(posts: DataFrame, out_dir: str, checkpoint: str) -> None:
@@ -116,9 +113,9 @@ def hourly_counts_to_folder(posts: DataFrame, out_dir: str, checkpoint: str) ->
     """Maintain hourly counts of distinct accepted posts per type.
 
     The count per (type, hour) lives in streaming state and is emitted in
-    update mode whenever it changes; each batch's updates go to their own
-    ``batch=<id>`` folder, and the current table is the latest update per
-    group (see ``current_hourly_counts``).  Late posts update their own
+    update mode whenever it changes; each batch's updates are appended with
+    the batch id, and the current table is the latest update per group (see
+    ``current_hourly_counts``).  Late posts update their own
     hour, however late they arrive.
     """
     events = ingest_events(posts).dropDuplicates(["post_id"])
@@ -126,8 +123,10 @@ def hourly_counts_to_folder(posts: DataFrame, out_dir: str, checkpoint: str) ->
         .agg(F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{out_dir}/batch={batch_id}")
+        # Appending is safe under replay: a replayed batch repeats identical
+        # (type, hour, n, batch) rows, which the latest-update read ignores.
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append") \
+            .parquet(out_dir)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
 

@@ -37,10 +37,11 @@ def read_raw_orders_stream(spark: SparkSession, folder: str, name: str = "raw_or
 def snapshot_keys(customers: DataFrame, products: DataFrame, key_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write the cleaned dimension keys once and read them back, so every
     micro-batch checks against the same fixed, small key sets instead of
-    re-cleaning the dimensions."""
+    re-cleaning the dimensions.  A restart of the same job finds its
+    snapshot already written and keeps it."""
     spark = customers.sparkSession
-    customer_keys(customers).write.mode("overwrite").parquet(f"{key_dir}/customers")
-    product_keys(products).write.mode("overwrite").parquet(f"{key_dir}/products")
+    customer_keys(customers).write.mode("ignore").parquet(f"{key_dir}/customers")
+    product_keys(products).write.mode("ignore").parquet(f"{key_dir}/products")
     return (spark.read.parquet(f"{key_dir}/customers"), spark.read.parquet(f"{key_dir}/products"))
 
 
