@@ -23,6 +23,8 @@ def publish_table(df: DataFrame, name: str, location: str, fmt: str = "parquet")
     job to remove.  Returns the folder of the new version.
     """
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
+    # Overwrite replaces only the table's definition: the table is external
+    # and its new folder is empty, so no existing data file is deleted.
     df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
     return path
 
