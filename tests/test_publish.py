@@ -108,3 +108,16 @@ def test_jobs_command_line(spark, scratch):
     jobs.main(["clean-publish", "--source", folder, "--namespace", "cli_test"])
     jobs.main(["reports", "--namespace", "cli_test", "--out", os.path.join(scratch, "reports")])
     assert spark.read.parquet(os.path.join(scratch, "reports", "monthly_revenue")).count() > 0
+
+
+def test_jobs_similarity_and_events_commands(spark, scratch):
+    from tessera import jobs
+    folder = data_dir("sf0.001")
+    jobs.main(["similarity", "--source", folder, "--item", "1",
+               "--out", os.path.join(scratch, "sim")])
+    assert spark.read.parquet(os.path.join(scratch, "sim", "pairs")).count() > 0
+    jobs.main(["events", "--source", folder, "--out", os.path.join(scratch, "events")])
+    first = spark.read.parquet(os.path.join(scratch, "events")).count()
+    # A second run finds no new files and adds nothing.
+    jobs.main(["events", "--source", folder, "--out", os.path.join(scratch, "events")])
+    assert spark.read.parquet(os.path.join(scratch, "events")).count() == first > 0
