@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
             raised.join(lowest, "node").where("parent != low")
             .select(F.col("parent").alias("node"), F.col("low").alias("parent"))
             .union(lowest))
-    return parents.select("node", F.col("parent").alias("component"))
+    roots = parents.select(F.col("parent").alias("node"), "parent").distinct()
+    return parents.union(roots).select("node", F.col("parent").alias("component"))
 
 
 def _written(parents: DataFrame) -> DataFrame:

@@ -97,7 +97,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
 
     texts = docs.select(*doc_key, F.col(text_col).alias("doc_text"))
     same = texts["id"].eqNullSafe(candidates["id"]) & (texts["text_key"] == candidates["text_key"])
-    checked = (texts.join(candidates, same)
+    # A merge join at every size: its cost then follows the texts in proportion.
+    checked = (texts.join(candidates.hint("merge"), same)
                .select(texts["id"], texts["text_key"], "candidates",
                        plain_words(F.col("doc_text")).alias("words"))
                .select(*KEY, F.transform("candidates", lambda c: F.struct(

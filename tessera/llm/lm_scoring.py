@@ -14,6 +14,7 @@ block is scored next to the counts of just its own words.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -30,6 +31,7 @@ from tessera.llm.words import lower_ascii
 from tessera.session import write_and_reread
 
 VOCABULARY = "byte_bpe_50k.json"
+WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word cannot hold a line break, so it can stand for the end of a text.
 END = "\n"
 END_ID = GRID * GRID - 1
@@ -79,7 +81,7 @@ def training_windows(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch["text"]:
-                words = [*text.split(), END]
+                words = [*WORD.findall(text), END]
                 random = np.random.default_rng(zlib.crc32(text.encode()))
                 for _ in range(int(len(words) / WORDS_PER_WINDOW + random.random())):
                     at = random.integers(-WINDOW // 4, len(words))
@@ -180,7 +182,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                     yield score_rows(rows[start:start + 256], subwords, uses)
 
     def score_rows(rows: pd.DataFrame, subwords: Subwords, uses: dict) -> pd.DataFrame:
-        tokens = [[*text.split(), END] for text in rows["text"]]
+        tokens = [[*WORD.findall(text), END] for text in rows["text"]]
         counts = [np.array([uses[word] for word in words]) for words in tokens]
         return pd.DataFrame({
             "id": rows["id"].astype("Int64"), "held_out": rows["held_out"].astype(bool),
