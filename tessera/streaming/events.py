@@ -25,13 +25,12 @@ EVENT_ROUTES = {"/event/order": "order", "/event/navigation": "navigation"}
 
 def read_posts_stream(spark: SparkSession, folder: str, name: str = "event_posts",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Posts as a stream from the Parquet files of a folder whose names match
-    ``<name>.parquet`` or ``<name>-*.parquet``."""
-    reader = spark.readStream.schema(EVENT_POSTS_SCHEMA) \
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """Posts as a stream from ``<name>.parquet`` and ``<name>-*.parquet`` in a
+    folder.  Each may be one file or a folder of part files."""
+    reader = spark.readStream.schema(EVENT_POSTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def event_type(route: str = "route") -> F.Column:
@@ -46,17 +45,22 @@ def event_type(route: str = "route") -> F.Column:
 def ingest_events(posts: DataFrame) -> DataFrame:
     """Accepted posts as (post_id, status, type, message, received_at).
 
-    Works on a batch or a streaming DataFrame.  The body is parsed once into
-    a VARIANT; the message must be a JSON string (numbers, arrays, objects
-    and null are rejected rather than coerced to text).
+    Works on a batch or a streaming DataFrame.  The body must be exactly one
+    JSON object: read as the inside of an array it has to give one element,
+    so text or a second value after the object rejects the post.  Keys may
+    repeat.  The message must be a JSON string (numbers, arrays, objects and
+    null are rejected rather than coerced to text).
     """
+    one = F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v struct<message:variant>")
+    all_values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")),
+                             "array<struct<message:variant>>")
     parsed = posts.select("post_id", "received_at", event_type().alias("type"),
-                          F.try_parse_json("body").alias("_body"))
-    msg = F.try_variant_get("_body", "$.message", "variant")
-    accepted = parsed.where(F.col("type").isNotNull() & (F.schema_of_variant(msg) == "STRING"))
+                          one["v"]["message"].alias("_message"), F.size(all_values).alias("_values"))
+    accepted = parsed.where(F.col("type").isNotNull() & (F.col("_values") == 1)
+                            & (F.schema_of_variant("_message") == "STRING"))
     return accepted.select(
         "post_id", F.lit("logged").alias("status"), "type",
-        F.variant_get("_body", "$.message", "string").alias("message"), "received_at")
+        F.variant_get("_message", "$", "string").alias("message"), "received_at")
 
 
 def log_lines(events: DataFrame) -> DataFrame:
@@ -87,14 +91,17 @@ def ingest_to_table(posts: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 def write_event_log(posts: DataFrame, log_dir: str, rows_dir: str, checkpoint: str) -> None:
     """Append one text line per accepted event to ``log_dir`` and keep the
-    (post_id, log_line) rows in ``rows_dir``.
+    (post_id, log_line) rows in ``rows_dir``.  Line breaks inside a message
+    are written as ``\\r`` and ``\\n`` in the text, and stay as they are in the
+    rows.
 
     Both outputs are Spark file sinks, whose commit logs make each
     micro-batch land exactly once even when a batch is replayed after a
     failure; each sink keeps its own progress under ``checkpoint``.
     """
     lines = log_lines(ingest_events(posts))
-    run_to_end(lines.select(F.col("log_line").alias("value")).writeStream.format("text")
+    one_line = F.replace(F.replace("log_line", F.lit("\r"), F.lit("\\r")), F.lit("\n"), F.lit("\\n"))
+    run_to_end(lines.select(one_line.alias("value")).writeStream.format("text")
                .option("path", log_dir).outputMode("append"), f"{checkpoint}/text")
     run_to_end(lines.writeStream.format("parquet").option("path", rows_dir)
                .outputMode("append"), f"{checkpoint}/rows")

@@ -12,6 +12,8 @@ published, even when a later batch repeats it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import cleaning as C
@@ -25,24 +27,25 @@ from tessera.streaming.events import run_to_end
 
 def read_raw_orders_stream(spark: SparkSession, folder: str, name: str = "raw_orders",
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw order rows as a stream from ``<name>.parquet`` / ``<name>-*.parquet``
-    files of a folder, bound to the all-text schema."""
-    reader = spark.readStream.schema(RAW_ORDERS_SCHEMA) \
-        .option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """Raw order rows as a stream from ``<name>.parquet`` and ``<name>-*.parquet``
+    in a folder, each one file or a folder of part files, bound to the all-text
+    schema."""
+    reader = spark.readStream.schema(RAW_ORDERS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{name}.parquet,{name}-*.parquet}}")
 
 
 def snapshot_keys(customers: DataFrame, products: DataFrame, key_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the cleaned dimension keys once and read them back, so every
-    micro-batch checks against the same fixed, small key sets instead of
-    re-cleaning the dimensions.  A restart of the same job finds its
-    snapshot already written and keeps it."""
+    """Write the cleaned dimension keys to a new folder and read them back, so
+    every micro-batch of this run checks against the same small key sets.  Each
+    run takes its own snapshot: it knows customers added since the last one,
+    and never reads what an interrupted run left half written."""
     spark = customers.sparkSession
-    customer_keys(customers).write.mode("ignore").parquet(f"{key_dir}/customers")
-    product_keys(products).write.mode("ignore").parquet(f"{key_dir}/products")
-    return (spark.read.parquet(f"{key_dir}/customers"), spark.read.parquet(f"{key_dir}/products"))
+    folder = f"{key_dir}/{uuid.uuid4().hex}"
+    customer_keys(customers).write.parquet(f"{folder}/customers")
+    product_keys(products).write.parquet(f"{folder}/products")
+    return (spark.read.parquet(f"{folder}/customers"), spark.read.parquet(f"{folder}/products"))
 
 
 def clean_order_stream(raw: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:

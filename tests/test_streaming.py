@@ -75,12 +75,15 @@ def test_body_validation(spark):
         (5, "/event/order", '{"message":5}'), (6, "/event/order", "{broken"),
         (7, "/event/signup", '{"message":"a"}'), (8, "/event/order/", '{"message":"a"}'),
         (9, "/event/order", None), (10, "/event/order", '["message"]'),
-        (11, "/event/order", ' { "message" : "caf\\u00e9 \\"q\\"" } ')],
+        (11, "/event/order", ' { "message" : "caf\\u00e9 \\"q\\"" } '),
+        (12, "/event/order", '{"message":"a"} more'), (13, "/event/order", '{"message":"a"}{"b":1}'),
+        (14, "/event/order", '{"message":"a"}]'), (15, "/event/order", '{"x":1,"x":2,"message":"b"}')],
         "post_id long, route string, body string").withColumns(
         {"received_at": F.lit("2024-01-01 10:11:12").cast("timestamp_ntz"),
          "client_id": F.lit(None).cast("string")})
     got = {r.post_id: (r.type, r.message) for r in E.ingest_events(posts).collect()}
-    assert got == {1: ("order", "a"), 2: ("navigation", ""), 11: ("order", 'café "q"')}
+    assert got == {1: ("order", "a"), 2: ("navigation", ""), 11: ("order", 'café "q"'),
+                   15: ("order", "b")}
     line = E.log_lines(E.ingest_events(posts)).where("post_id = 1").collect()[0].log_line
     assert line == "[10:11:12] ORDER EVENT: a"
 
@@ -130,3 +133,18 @@ def test_log_clock_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert line == "[02:30:05] ORDER EVENT: m"
+
+
+def test_streams_read_tables_stored_as_folders(spark, scratch):
+    # Made-up posts; one message holds a line break.
+    posts = spark.createDataFrame(
+        [(i, "/event/order", '{"message":"two\\nlines"}') for i in range(20)],
+        "post_id long, route string, body string").select(
+        "post_id", F.lit("2024-01-01 10:11:12").cast("timestamp_ntz").alias("received_at"),
+        "route", F.lit(None).cast("string").alias("client_id"), "body")
+    posts.repartition(4).write.parquet(f"{scratch}/in/event_posts.parquet")
+    stream = E.read_posts_stream(spark, f"{scratch}/in")
+    E.write_event_log(stream, f"{scratch}/log", f"{scratch}/rows", f"{scratch}/progress")
+    assert [r.value for r in spark.read.text(f"{scratch}/log").collect()] == \
+        ["[10:11:12] ORDER EVENT: two\\nlines"] * 20
+    assert spark.read.parquet(f"{scratch}/rows").where("log_line like '%two\nlines'").count() == 20
