@@ -1,9 +1,12 @@
 """Exact copies, near copies, benchmark passages: compared with brute force."""
 
+import os
 import random
 import re
 from collections import Counter
 
+import duckdb
+
 from tessera.llm import decontamination, exact_dedup, simhash
 from tessera.llm.components import connected_components
 
@@ -102,3 +105,11 @@ def test_benchmark_passages_by_brute_force(spark, documents, no_documents):
         documents.count() - sum(i in {r.id for r in found} for i, _ in texts_of(documents))
     assert decontamination.drop_contaminated(no_documents, benchmark).count() == 0
     assert decontamination.drop_contaminated(documents, benchmark.limit(0)).count() == documents.count()
+
+
+def test_exact_copies_agree_with_sql(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    connection = duckdb.connect()
+    connection.sql(f"create view documents as select * from '{folder}/documents.parquet'")
+    expected = connection.sql(exact_dedup.EXACT_COPIES_SQL).fetchall()
+    assert Counter(map(tuple, exact_dedup.exact_copies(spark, folder).collect())) == Counter(expected)
