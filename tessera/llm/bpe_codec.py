@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import tempfile
 import uuid
 from array import array
@@ -28,26 +29,38 @@ from tokenizers import Tokenizer
 
 from tessera.llm.lexicon import Lexicon, write_lexicon
 from tessera.llm.udf import batch_udf
-from tessera.llm.vocabulary import LETTERS, read_vocabulary, special_pattern, to_letters
+from tessera.llm.vocabulary import (HELD_LENGTH, LETTERS, SPACE, read_vocabulary, special_pattern,
+                                     to_letters)
 
 VOCABULARY = "byte_bpe_50k.json"
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: Words that a worker counts before it passes them on.
-COUNTED_WORDS = 300_000
-#: Words that a worker remembers with their ids.
-HELD_WORDS = 1_000_000
+#: White space and what follows it up to the next.  A word never goes on from
+#: one chunk into the next, so chunks are split into words one by one.
+CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Chunks that a worker counts before it passes their words on.
+COUNTED_CHUNKS = 300_000
+#: Chunks that a worker remembers with their ids.
+HELD_CHUNKS = 1_000_000
 
 
 def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partial word counts of the column ``text``."""
-    counts: Counter = Counter()
+    chunks: Counter = Counter()
     for batch in batches:
         for text in batch["text"]:
-            counts.update(WORD.findall(text))
-            if len(counts) > COUNTED_WORDS:
-                yield pd.DataFrame(counts.items(), columns=["word", "uses"])
-                counts = Counter()
-    yield pd.DataFrame(counts.items(), columns=["word", "uses"])
+            chunks.update(CHUNK.findall(text))
+            if len(chunks) > COUNTED_CHUNKS:
+                yield words_of_chunks(chunks)
+                chunks.clear()
+    yield words_of_chunks(chunks)
+
+
+def words_of_chunks(chunks: Counter) -> pd.DataFrame:
+    uses: Counter = Counter()
+    for chunk, count in chunks.items():
+        for word in WORD.findall(chunk):
+            uses[word] += count
+    return pd.DataFrame(uses.items(), columns=["word", "uses"])
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
@@ -60,7 +73,7 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
 
 
 class Encoder(dict):
-    """The token ids of each word, as 32-bit numbers, found when first asked for."""
+    """The token ids of each chunk, as 32-bit numbers, found when first asked for."""
 
     def __init__(self, vocabulary: str, lexicon: str):
         super().__init__()
@@ -70,22 +83,28 @@ class Encoder(dict):
         self._special_id = tokenizer.token_to_id
         self._lexicon = Lexicon(lexicon)
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, chunk: str) -> bytes:
+        ids = b"".join(map(self.encode_word, WORD.findall(chunk)))
+        if len(chunk) <= HELD_LENGTH:
+            self[chunk] = ids
+        return ids
+
+    def encode_word(self, word: str) -> bytes:
+        """The ids of a word from the lexicon, or by merging when it has none."""
         ids = self._lexicon.get(word.encode())
         if ids is None:
             ids = array("i", [token.id for token in self._merge(to_letters(word))]).tobytes()
-        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a whole text; special tokens inside it get their own."""
-        if len(self) > HELD_WORDS:
+        if len(self) > HELD_CHUNKS:
             self.clear()
         pieces = self._special.split(text or "")
-        found = [*map(self.__getitem__, WORD.findall(pieces[0]))]
+        found = [*map(self.__getitem__, CHUNK.findall(pieces[0]))]
         for special, piece in zip(pieces[1::2], pieces[2::2]):
             found.append(array("i", [self._special_id(special)]).tobytes())
-            found += map(self.__getitem__, WORD.findall(piece))
+            found += map(self.__getitem__, CHUNK.findall(piece))
         return b"".join(found)
 
 

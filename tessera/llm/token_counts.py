@@ -8,6 +8,7 @@ such words without merging, and merge only the rest.
 from __future__ import annotations
 
 import functools
+import re
 import unicodedata
 from collections.abc import Iterator
 
@@ -19,13 +20,16 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from tessera.llm.udf import batch_udf
-from tessera.llm.vocabulary import LETTERS, read_vocabulary, special_pattern, to_letters
+from tessera.llm.vocabulary import (HELD_LENGTH, LETTERS, SPACE, read_vocabulary, special_pattern,
+                                     to_letters)
 
 VOCABULARY = "word_bpe_49k.json"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: White space parts words and belongs to none.
+CHUNK = re.compile(f"[^{SPACE}]+")
 WORD_END = "</w>"
-#: Merged words whose counts a worker remembers at a time.
-HELD_WORDS = 1_000_000
+#: Chunks whose counts a worker remembers at a time.
+HELD_CHUNKS = 1_000_000
 
 
 def whole_tokens(vocabulary: str) -> tuple[str, ...]:
@@ -44,7 +48,9 @@ def whole_tokens(vocabulary: str) -> tuple[str, ...]:
 
 
 class TokenCounter(dict):
-    """The number of tokens of each word; words not proven are merged."""
+    """The number of tokens of each chunk of text without white space.  Most
+    chunks are one proven word.  Others are split into words, and of these only
+    those not proven are merged."""
 
     def __init__(self, vocabulary: str, whole: tuple[str, ...]):
         tokenizer = Tokenizer.from_str(vocabulary)
@@ -53,18 +59,21 @@ class TokenCounter(dict):
         self._whole = dict.fromkeys(whole, 1)
         super().__init__(self._whole)
 
-    def __missing__(self, word: str) -> int:
-        self[word] = count = len(self._merge(to_letters(word)))
+    def __missing__(self, chunk: str) -> int:
+        count = sum(self._whole.get(word) or len(self._merge(to_letters(word)))
+                    for word in WORD.findall(chunk))
+        if len(chunk) <= HELD_LENGTH:
+            self[chunk] = count
         return count
 
     def count(self, text: str | None) -> int:
         """The tokens of a whole text; a special token inside it is one."""
-        if len(self) > HELD_WORDS:
+        if len(self) > HELD_CHUNKS:
             self.clear()
             self.update(self._whole)
         pieces = self._special.split(text or "")
         return len(pieces) // 2 + sum(
-            sum(map(self.__getitem__, WORD.findall(normalized(piece)))) for piece in pieces[::2])
+            sum(map(self.__getitem__, CHUNK.findall(normalized(piece)))) for piece in pieces[::2])
 
 
 @functools.lru_cache(maxsize=1)

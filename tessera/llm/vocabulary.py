@@ -25,6 +25,10 @@ def byte_letters() -> str:
 
 
 LETTERS = byte_letters()
+#: White space of Unicode, for character classes.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Longer pieces of text are encoded each time, so that caches stay small.
+HELD_LENGTH = 64
 
 
 def to_letters(word: str) -> str:
