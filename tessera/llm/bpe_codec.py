@@ -37,38 +37,28 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: White space and what follows it up to the next.  A word never goes on from
 #: one chunk into the next, so chunks are split into words one by one.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Chunks that a worker counts before it passes their words on.
-COUNTED_CHUNKS = 300_000
 #: Chunks that a worker remembers with their ids.
-HELD_CHUNKS = 1_000_000
-
-
-def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Partial word counts of the column ``text``."""
-    chunks: Counter = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            chunks.update(CHUNK.findall(text))
-            if len(chunks) > COUNTED_CHUNKS:
-                yield words_of_chunks(chunks)
-                chunks.clear()
-    yield words_of_chunks(chunks)
-
-
-def words_of_chunks(chunks: Counter) -> pd.DataFrame:
-    uses: Counter = Counter()
-    for chunk, count in chunks.items():
-        for word in WORD.findall(chunk):
-            uses[word] += count
-    return pd.DataFrame(uses.items(), columns=["word", "uses"])
+HELD_CHUNKS = 400_000
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
-    """The ``size`` most frequent words of all documents."""
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null")
-    counts = texts.mapInPandas(count_words, "word string, uses long")
-    top = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(
-        F.desc("uses"), "word").limit(size)
+    """The ``size`` most frequent words of all documents.
+
+    Spark counts what stands between blanks.  Only the distinct pieces are then
+    split into words, each with the blank before it.
+    """
+    pieces = docs.select(F.explode(F.split(text_col, " ")).alias("piece")).groupBy("piece").count()
+
+    def split_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            uses: Counter = Counter()
+            for piece, count in zip(batch["piece"], batch["count"]):
+                for word in WORD.findall(" " + piece):
+                    uses[word] += count
+            yield pd.DataFrame(uses.items(), columns=["word", "uses"])
+
+    top = pieces.mapInPandas(split_pieces, "word string, uses long").groupBy("word").agg(
+        F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(size)
     return [row.word for row in top.collect()]
 
 

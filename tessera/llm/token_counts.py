@@ -29,7 +29,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 CHUNK = re.compile(f"[^{SPACE}]+")
 WORD_END = "</w>"
 #: Chunks whose counts a worker remembers at a time.
-HELD_CHUNKS = 1_000_000
+HELD_CHUNKS = 400_000
 
 
 def whole_tokens(vocabulary: str) -> tuple[str, ...]:
