@@ -73,10 +73,8 @@ def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:
 
 def parse_boolean(c: Column | str) -> Column:
     """TRUE/YES/Y/1 and FALSE/NO/N/0 in any case; anything else is null."""
-    upper = F.upper(_col(c))
-    return (F.when(upper.isin(TRUE_TOKENS), F.lit(True))
-            .when(upper.isin(FALSE_TOKENS), F.lit(False))
-            .otherwise(F.lit(None).cast("boolean")))
+    word = F.upper(_col(c))
+    return F.when(word.isin([*TRUE_TOKENS, *FALSE_TOKENS]), word.isin(TRUE_TOKENS))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -87,10 +85,11 @@ def parse_number(c: Column | str) -> Column:
 
 def strip_money(c: Column | str, decimal_comma: bool = False) -> Column:
     """Drop '$' and thousands commas; optionally read 'digits,dd' as a decimal."""
-    text = F.regexp_replace(F.regexp_replace(_col(c), r"\$", ""), r",(?=[0-9]{3})", "")
-    if decimal_comma:
-        text = F.regexp_replace(text, r"^([0-9]+),([0-9]{2})\z", "$1.$2")
-    return text
+    plain = F.regexp_replace(F.translate(_col(c), "$", ""), ",(?=[0-9]{3})", "")
+    if not decimal_comma:
+        return plain
+    is_decimal = plain.rlike(r"^[0-9]+,[0-9]{2}\z")
+    return F.when(is_decimal, F.translate(plain, ",", ".")).otherwise(plain)
 
 
 def parse_money(c: Column | str, decimal_comma: bool = False) -> Column:

@@ -51,13 +51,16 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tessera.jobs")
     sub = parser.add_subparsers(dest="command", required=True)
     cp = sub.add_parser("clean-publish", help="clean the raw exports and publish tables")
-    cp.add_argument("--source", required=True, help="folder with raw_*.parquet exports")
+    cp.add_argument("--source", required=True, help="folder with the raw_* exports")
+    cp.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     cp.add_argument("--namespace", default="retail")
     rp = sub.add_parser("reports", help="write every report from published tables")
     rp.add_argument("--namespace", default="retail")
     rp.add_argument("--out", required=True)
     sp = sub.add_parser("similarity", help="score item pairs and list one item's neighbours")
     sp.add_argument("--source", required=True, help="folder with ratings and titles")
+    sp.add_argument("--format", choices=["parquet", "text"], default="parquet",
+                    help="text: ratings.txt (tabs) and titles.txt (pipes, ISO-8859-1)")
     sp.add_argument("--item", type=int, default=similarity.CHOSEN_ITEM)
     sp.add_argument("--out", required=True)
     ep = sub.add_parser("events", help="consume new event posts into the event table")
@@ -67,16 +70,23 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "clean-publish":
-        result = publish.retail_pipeline(publish.read_raw_exports(spark, args.source),
-                                         args.namespace, run_folder(spark, "retail"))
+        read = publish.read_csv_exports if args.format == "csv" else publish.read_raw_exports
+        result = publish.retail_pipeline(read(spark, args.source), args.namespace,
+                                         run_folder(spark, "retail"))
+        for name, rows in result.previews.items():
+            print(name, *rows, sep="\n")
         result.counts.show(truncate=False)
     elif args.command == "reports":
         for name, df in all_reports(published_tables(spark, args.namespace)).items():
             df.write.mode("errorifexists").parquet(f"{args.out}/{name}")
     elif args.command == "similarity":
-        similarity.similarity_run(similarity.ratings(spark, args.source),
-                                  similarity.titles(spark, args.source), args.item,
-                                  args.out).show(truncate=False)
+        if args.format == "text":
+            ratings = similarity.ratings_from_text(spark, f"{args.source}/ratings.txt")
+            titles = similarity.titles_from_text(spark, f"{args.source}/titles.txt")
+        else:
+            ratings = similarity.ratings(spark, args.source)
+            titles = similarity.titles(spark, args.source)
+        similarity.similarity_run(ratings, titles, args.item, args.out).show(truncate=False)
     elif args.command == "events":
         events.ingest_to_table(events.read_posts_stream(spark, args.source), args.out,
                                f"{args.out}_checkpoint")

@@ -14,13 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema: str) -> DataFrame:
-    """Run ``fn`` over each partition's rows as Arrow-backed pandas batches."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield fn(batch)
-    return df.mapInPandas(run, schema)
+    """Run ``fn`` once per partition, over an iterator of its rows in batches."""
+    return df.mapInPandas(fn, schema)
 
 
 def tag_partitions(df: DataFrame, col: str, name: str = "tagged") -> DataFrame:

@@ -10,8 +10,8 @@ over the ratings of the users who rated both, and
 
 Pairs come from an equi-join of the ratings with themselves on the user
 with ``item1 < item2`` as a residual condition, and are folded by a
-partial-then-final aggregation of integer sums; adaptive execution splits
-the join partitions of users with very many ratings.
+partial-then-final aggregation of integer sums.  The ratings of very active
+users are dealt into blocks, and each pair of blocks is a join key of its own.
 """
 
 from __future__ import annotations
@@ -21,22 +21,35 @@ from pyspark.sql import functions as F
 
 from tessera.operators.windows import top_per_group
 
+#: About how many ratings of one user form a block.
+BLOCK_ROWS = 2000
+
 
 def co_rated_pairs(ratings: DataFrame, user: str = "user_id", item: str = "item_id",
                    rating: str = "rating") -> DataFrame:
     """Every pair of rating rows of one user with ``item1 < item2``."""
-    a = ratings.select(F.col(user).alias("user_id"), F.col(item).alias("item1"),
-                       F.col(rating).alias("rating1"))
-    b = ratings.select(F.col(user).alias("user_id"), F.col(item).alias("item2"),
-                       F.col(rating).alias("rating2"))
-    # A sort-merge join: both sides shuffle once (the exchange is reused for
-    # the self-join), pairing runs in parallel across user partitions, and
-    # adaptive execution can split the partitions of very active users.  A
-    # broadcast join would pair everything inside the tasks of the scan.
-    pairs = a.join(b.hint("merge"), "user_id", "inner").where(F.col("item1") < F.col("item2"))
+    dealt = _in_blocks(ratings.select(F.col(user).alias("user_id"), F.col(item).alias("item"),
+                                      F.col(rating).alias("rating")))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    a = dealt.select("user_id", F.col("block").alias("block1"), every_block.alias("block2"),
+                     F.col("item").alias("item1"), F.col("rating").alias("rating1"))
+    b = dealt.select("user_id", every_block.alias("block1"), F.col("block").alias("block2"),
+                     F.col("item").alias("item2"), F.col("rating").alias("rating2"))
+    # A sort-merge join pairs in parallel across the join keys.  A broadcast
+    # join would pair everything inside the tasks of the scan.
+    pairs = a.join(b.hint("merge"), ["user_id", "block1", "block2"], "inner") \
+        .where(F.col("item1") < F.col("item2"))
     return pairs.select("user_id", "item1", "item2", "rating1", "rating2")
 
 
+def _in_blocks(ratings: DataFrame) -> DataFrame:
+    """Ratings with their block and the number of blocks of their user."""
+    per_user = ratings.groupBy("user_id").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    return ratings.join(per_user, "user_id").withColumn(
+        "block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+
+
 def score_pairs(pairs: DataFrame) -> DataFrame:
     """Cosine score and co-rating count per (item1, item2) of co-rated rows."""
     x, y = F.col("rating1").cast("long"), F.col("rating2").cast("long")

@@ -1,17 +1,16 @@
 """The whole retail cleaning job: read the raw exports, clean and key-check
 them, publish the three tables, and count raw and clean rows.
 
-The dimensions are published first and read back, and orders are checked
-against the published copies, so the orders table always agrees with the
-customers and products that a reader sees.  Tables live under a folder of
-the shared work area; a second run replaces them whole.
+The dimensions are written first and read back, and orders are checked
+against the written copies.  Only when all three are complete are the tables
+switched to them, so a run that fails leaves the earlier tables as they were.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import union_all
@@ -19,8 +18,10 @@ from tessera.plans.retail import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, CLEAN_P
                                   clean_customers, clean_orders, clean_products, raw_customers,
                                   raw_orders, raw_products)
 from tessera.session import run_folder
-from tessera.sources.catalog import (ensure_namespace, preview_table, publish_table,
-                                     register_table, row_count)
+from tessera.sources.catalog import (ensure_namespace, preview_table, register_table,
+                                     row_count, write_version)
+from tessera.sources.files import read_csv_typed
+from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA
 
 TABLES = ["customers", "products", "orders"]
 
@@ -31,7 +32,7 @@ class PublishResult:
     namespace: str
     paths: dict[str, str]
     counts: DataFrame
-    previews: dict[str, DataFrame]
+    previews: dict[str, list[Row]]
 
 
 def _count(df: DataFrame, name: str, col: str) -> DataFrame:
@@ -55,20 +56,25 @@ def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
     a preview of each published table."""
     spark = raw["orders"].sparkSession
     ensure_namespace(spark, namespace, location)
-    paths = {
-        "customers": publish_table(clean_customers(raw["customers"]), f"{namespace}.customers",
-                                   f"{location}/customers"),
-        "products": publish_table(clean_products(raw["products"]), f"{namespace}.products",
-                                  f"{location}/products")}
-    customers = spark.table(f"{namespace}.customers")
-    products = spark.table(f"{namespace}.products")
-    paths["orders"] = publish_table(clean_orders(raw["orders"], customers, products),
-                                    f"{namespace}.orders", f"{location}/orders")
+    paths = {"customers": write_version(clean_customers(raw["customers"]), f"{location}/customers"),
+             "products": write_version(clean_products(raw["products"]), f"{location}/products")}
+    customers, products = (spark.read.parquet(paths[t]) for t in ("customers", "products"))
+    paths["orders"] = write_version(clean_orders(raw["orders"], customers, products),
+                                    f"{location}/orders")
+    for t in TABLES:
+        register_table(spark, f"{namespace}.{t}", paths[t])
     counts = cleaning_audit({t: (raw[t], spark.table(f"{namespace}.{t}")) for t in TABLES})
-    previews = {t: preview_table(spark, f"{namespace}.{t}", preview_rows) for t in TABLES}
+    previews = {t: preview_table(spark, f"{namespace}.{t}", preview_rows).collect() for t in TABLES}
     return PublishResult(namespace, paths, counts, previews)
 
 
+def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three raw exports as ``raw_<table>.csv`` with a header line."""
+    schemas = {"customers": RAW_CUSTOMERS_SCHEMA, "products": RAW_PRODUCTS_SCHEMA,
+               "orders": RAW_ORDERS_SCHEMA}
+    return {t: read_csv_typed(spark, f"{folder}/raw_{t}.csv", schemas[t]) for t in TABLES}
+
+
 def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three raw exports of a folder, read with their all-text schemas."""
     return {"customers": raw_customers(spark, folder), "products": raw_products(spark, folder),

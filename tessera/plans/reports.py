@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import parsing as P
-from tessera.functions.amounts import exact_sum, ratio, rounded
+from tessera.functions.amounts import (add_sums, money_mean, money_sum, money_total, ratio,
+                                       rounded)
 from tessera.operators import relational as R
 from tessera.plans.retail import cleaned_tables, clean_products, raw_products, with_clean_tables
 
@@ -35,7 +36,7 @@ def order_totals(orders: DataFrame, key: str | list[str]) -> DataFrame:
     return orders.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_orders"),
         F.sum("quantity").alias("units"),
-        exact_sum("total_amount").alias("revenue"),
+        money_sum("total_amount").alias("revenue"),
         F.count("total_amount").alias("n_amounts"))
 
 
@@ -43,7 +44,7 @@ def _rollup(df: DataFrame, key: str | list[str]) -> DataFrame:
     """Combine per-key order totals into coarser groups."""
     return df.groupBy(key).agg(
         F.sum("n_orders").alias("n_orders"), F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"), F.sum("n_amounts").alias("n_amounts"))
+        add_sums("revenue").alias("revenue"), F.sum("n_amounts").alias("n_amounts"))
 
 
 def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def revenue_by_category(orders: DataFrame, products: DataFrame) -> DataFrame:
     return g.select(
         "category", F.col("n_orders").alias("total_orders"),
         F.col("units").alias("units_sold"),
-        rounded(F.col("revenue")).alias("total_revenue"),
-        rounded(ratio(F.col("revenue"), F.col("n_amounts"))).alias("avg_order_value"),
+        money_total("revenue").alias("total_revenue"),
+        money_mean("revenue", "n_amounts").alias("avg_order_value"),
     ).orderBy(F.col("total_revenue").desc_nulls_last())
 
 
@@ -72,11 +73,11 @@ def top_customers(customers: DataFrame, orders: DataFrame, k: int = 10) -> DataF
     joined = _customers_with_totals(customers, orders)
     group = ["customer_id", "first_name", "last_name", "email", "country", "loyalty_points"]
     g = joined.groupBy(*group).agg(F.sum("n_orders").alias("order_count"),
-                                   F.sum("revenue").alias("revenue"))
+                                   add_sums("revenue").alias("revenue"))
     out = g.select(
         "customer_id", F.concat(F.col("first_name"), F.lit(" "), F.col("last_name"))
         .alias("full_name"), "email", "country", "order_count",
-        rounded(F.col("revenue")).alias("lifetime_spend"), "loyalty_points")
+        money_total("revenue").alias("lifetime_spend"), "loyalty_points")
     return R.top_k(out, [F.col("lifetime_spend").desc_nulls_last(), F.col("customer_id")], k)
 
 
@@ -86,7 +87,7 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
                      "order_month")
     return g.select("order_month", F.col("n_orders").alias("order_count"),
                     F.col("units").alias("units_sold"),
-                    rounded(F.col("revenue")).alias("monthly_revenue")).orderBy("order_month")
+                    money_total("revenue").alias("monthly_revenue")).orderBy("order_month")
 
 
 def status_breakdown(orders: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def status_breakdown(orders: DataFrame) -> DataFrame:
     return g.select(
         "order_status", F.col("n_orders").alias("order_count"),
         rounded(ratio(F.col("n_orders") * 100, all_rows)).alias("pct_of_total"),
-        rounded(F.col("revenue")).alias("total_value"),
+        money_total("revenue").alias("total_value"),
     ).orderBy(F.col("order_count").desc())
 
 
@@ -124,12 +125,12 @@ def _by_country(customers: DataFrame, orders: DataFrame, distinct_customers) ->
     joined = _customers_with_totals(customers.select("customer_id", "country"), orders)
     g = joined.groupBy("country").agg(
         distinct_customers(F.col("customer_id")).alias("customer_count"),
-        F.sum("n_orders").alias("total_orders"), F.sum("revenue").alias("revenue"),
+        F.sum("n_orders").alias("total_orders"), add_sums("revenue").alias("revenue"),
         F.sum("n_amounts").alias("n_amounts"))
     return g.select(
         "country", "customer_count", "total_orders",
-        rounded(F.col("revenue")).alias("total_revenue"),
-        rounded(ratio(F.col("revenue"), F.col("n_amounts"))).alias("avg_order_value"),
+        money_total("revenue").alias("total_revenue"),
+        money_mean("revenue", "n_amounts").alias("avg_order_value"),
     ).orderBy(F.col("total_revenue").desc_nulls_last())
 
 
@@ -151,15 +152,15 @@ def approx_customers_by_country(customers: DataFrame, orders: DataFrame,
 def buyer_segments(orders: DataFrame) -> DataFrame:
     """Buying customers split into one-time, occasional and loyal buyers."""
     per_customer = orders.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n"), exact_sum("total_amount").alias("spend"))
+        F.count(F.lit(1)).alias("n"), money_sum("total_amount").alias("spend"))
     n = F.col("n")
     segment = (F.when(n == 1, F.lit(SEGMENT_ONE_TIME))
                .when(n <= 5, F.lit(SEGMENT_OCCASIONAL)).otherwise(F.lit(SEGMENT_LOYAL)))
     g = per_customer.groupBy(segment.alias("buyer_segment")).agg(
-        F.count(F.lit(1)).alias("customer_count"), F.sum("spend").alias("spend"),
-        F.count("spend").alias("n_spend"))
+        F.count(F.lit(1)).alias("customer_count"), add_sums("spend").alias("spend"),
+        F.count("spend.near").alias("n_spend"))
     return g.select("buyer_segment", "customer_count",
-                    rounded(ratio(F.col("spend"), F.col("n_spend"))).alias("avg_lifetime_spend")
+                    money_mean("spend", "n_spend").alias("avg_lifetime_spend")
                     ).orderBy(F.col("customer_count").desc())
 
 
@@ -170,12 +171,12 @@ def discount_impact(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("order_count"),
         F.sum(F.col("discount_pct").cast("decimal(20,10)")).alias("discount"),
         F.count("discount_pct").alias("n_discount"),
-        exact_sum("total_amount").alias("revenue"), F.count("total_amount").alias("n_amounts"))
+        money_sum("total_amount").alias("revenue"), F.count("total_amount").alias("n_amounts"))
     return g.select(
         "payment_method", "order_count",
         rounded(ratio(F.col("discount"), F.col("n_discount")), 1).alias("avg_discount_pct"),
-        rounded(ratio(F.col("revenue"), F.col("n_amounts"))).alias("avg_order_value"),
-        rounded(F.col("revenue")).alias("total_revenue"),
+        money_mean("revenue", "n_amounts").alias("avg_order_value"),
+        money_total("revenue").alias("total_revenue"),
     ).orderBy(F.col("total_revenue").desc_nulls_last())
 
 

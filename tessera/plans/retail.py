@@ -16,7 +16,7 @@ from tessera.functions import parsing as P
 from tessera.operators import cleaning as C
 from tessera.plans import duckdb_rules as D
 from tessera.sources.tables import (RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA,
-                                    RAW_PRODUCTS_SCHEMA, load)
+                                    RAW_PRODUCTS_SCHEMA, load_by_position)
 
 CUSTOMER_REQUIRED = ["customer_id", "first_name", "last_name", "email", "signup_date"]
 PRODUCT_REQUIRED = ["product_id", "product_name", "category", "price"]
@@ -128,15 +128,15 @@ def clean_orders(raw: DataFrame, customers: DataFrame, products: DataFrame) -> D
 # Loading helpers over a folder of Parquet tables.
 
 def raw_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "raw_customers", RAW_CUSTOMERS_SCHEMA)
+    return load_by_position(spark, folder, "raw_customers", RAW_CUSTOMERS_SCHEMA)
 
 
 def raw_products(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "raw_products", RAW_PRODUCTS_SCHEMA)
+    return load_by_position(spark, folder, "raw_products", RAW_PRODUCTS_SCHEMA)
 
 
 def raw_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return load(spark, folder, "raw_orders", RAW_ORDERS_SCHEMA)
+    return load_by_position(spark, folder, "raw_orders", RAW_ORDERS_SCHEMA)
 
 
 def cleaned_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:

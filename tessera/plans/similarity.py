@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import relational as R
 from tessera.operators import similarity as S
 from tessera.session import run_folder
+from tessera.sources.files import read_delimited
 from tessera.sources.tables import RATINGS_SCHEMA, TITLES_SCHEMA, load
 
 # The item whose neighbours the similarity run lists, and the thresholds
@@ -28,6 +29,16 @@ def titles(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "titles", TITLES_SCHEMA)
 
 
+def ratings_from_text(spark: SparkSession, path: str) -> DataFrame:
+    """Ratings from tab-separated text."""
+    return read_delimited(spark, path, RATINGS_SCHEMA, "\t")
+
+
+def titles_from_text(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Titles from pipe-separated text in its own encoding."""
+    return read_delimited(spark, path, TITLES_SCHEMA, "|", encoding)
+
+
 def co_rated_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of items rated by the same user, with both ratings."""
     return S.co_rated_pairs(ratings(spark, folder))

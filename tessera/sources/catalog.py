@@ -14,26 +14,37 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
 
 
-def publish_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> str:
-    """Create or replace table ``name`` with the rows of ``df``.
-
-    Each version is written to a new folder under ``location`` and the table
-    is then pointed at it, so readers switch from the old version to the new
-    one whole.  Earlier versions' files are left in place for a retention
-    job to remove.  Returns the folder of the new version.
-    """
+def write_version(df: DataFrame, location: str, fmt: str = "parquet") -> str:
+    """Write ``df`` to a new folder under ``location`` and return its path.
+    Earlier versions stay in place for a retention job to remove."""
     path = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
-    # Overwrite replaces only the table's definition: the table is external
-    # and its new folder is empty, so no existing data file is deleted.
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    df.write.format(fmt).save(path)
     return path
 
 
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Expose existing files under a table name without copying them; a
-    previous registration under that name is replaced (its files stay)."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return spark.catalog.createTable(name, path=path, source=fmt)
+    """Expose existing files under a table name without copying them.
+
+    An existing table is pointed at the new files and is readable throughout;
+    its old files stay.  Its columns must be those of the new files.
+    """
+    if not spark.catalog.tableExists(name):
+        return spark.catalog.createTable(name, path=path, source=fmt)
+    old, new = spark.table(name).schema, spark.read.format(fmt).load(path).schema
+    if old.simpleString() != new.simpleString():
+        raise ValueError(f"table {name} has other columns than {path}")
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def publish_table(df: DataFrame, name: str, location: str, fmt: str = "parquet") -> str:
+    """Create table ``name`` with the rows of ``df``, or switch it to them once
+    they are all written.  Returns the folder of the new version."""
+    path = write_version(df, location, fmt)
+    register_table(df.sparkSession, name, path, fmt)
+    return path
 
 
 def preview_table(spark: SparkSession, name: str, n: int = 10,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DoubleType, FloatType, IntegerType,
                                LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -72,3 +73,12 @@ def load(spark: SparkSession, folder: str, name: str, schema: StructType | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def load_by_position(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+    """Read one Parquet table whose columns have the order of ``schema`` but
+    perhaps other names or types.  A different number of columns is an error."""
+    df = spark.read.parquet(table_path(folder, name))
+    if len(df.columns) != len(schema):
+        raise ValueError(f"{name} has {len(df.columns)} columns, expected {len(schema)}")
+    return df.toDF(*schema.names).select(*[F.col(f.name).cast(f.dataType) for f in schema])

@@ -2,10 +2,13 @@
 
 import os
 
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import partitions as X
 from tessera.plans import publish
+from tessera.plans.retail import raw_customers
 from tessera.sources import catalog, files
 from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA
 from tests.duckdb_check import data_dir
@@ -16,7 +19,7 @@ def test_pipeline_publishes_checked_tables_and_reruns_the_same(spark, scratch):
     raw = publish.read_raw_exports(spark, folder)
     first = publish.retail_pipeline(raw, "retail_test", os.path.join(scratch, "one"))
     counts = {r.table_name: (r.raw_count, r.clean_count) for r in first.counts.collect()}
-    assert first.previews["orders"].count() <= 10
+    assert 0 < len(first.previews["orders"]) <= 10
     again = publish.retail_pipeline(raw, "retail_test", os.path.join(scratch, "one"))
     assert {r.table_name: (r.raw_count, r.clean_count) for r in again.counts.collect()} == counts
     orders = spark.table("retail_test.orders")
@@ -36,6 +39,31 @@ def test_register_table_reads_files_in_place(spark, scratch):
     assert [tuple(r) for r in catalog.row_count(spark, "reg_test.t").collect()] == [("t", 5)]
 
 
+def test_failed_publish_keeps_the_old_table(spark, scratch):
+    catalog.ensure_namespace(spark, "keep_test", os.path.join(scratch, "ns"))
+    location = os.path.join(scratch, "t")
+    catalog.publish_table(spark.range(3), "keep_test.t", location)
+    with pytest.raises(Exception):
+        catalog.publish_table(spark.range(9).select(F.raise_error(F.lit("stop")).cast("long")
+                                                    .alias("id")), "keep_test.t", location)
+    assert spark.table("keep_test.t").count() == 3
+    catalog.publish_table(spark.range(4), "keep_test.t", location)
+    assert spark.table("keep_test.t").count() == 4
+    with pytest.raises(ValueError):
+        catalog.publish_table(spark.range(4).toDF("other"), "keep_test.t", location)
+
+
+def test_parquet_exports_bind_by_position(spark, scratch):
+    # A made-up export with numbers for text and other column names.
+    row = spark.range(1).select(*[F.lit(i).alias(f"c{i}") for i in range(11)])
+    row.write.parquet(os.path.join(scratch, "raw_customers.parquet"))
+    got = raw_customers(spark, scratch).first()
+    assert (got.customer_id, got.loyalty_points) == ("0", "10")
+    row.drop("c3").write.parquet(os.path.join(scratch, "short", "raw_customers.parquet"))
+    with pytest.raises(ValueError):
+        raw_customers(spark, os.path.join(scratch, "short"))
+
+
 def test_csv_round_trip_binds_by_position(spark, scratch):
     path = os.path.join(scratch, "customers.csv")
     with open(path, "w", encoding="utf-8") as f:
@@ -67,8 +95,13 @@ def test_lines_and_tables(spark, scratch):
 
 def test_partition_operators(spark):
     nums = spark.range(1, 11, 1, 4).withColumnRenamed("id", "n")
-    tens = X.map_partitions(nums, lambda pdf: pdf.assign(n=pdf.n * 10), "n long")
-    assert sorted(r.n for r in tens.collect()) == list(range(10, 101, 10))
+
+    def total(batches):
+        yield pd.DataFrame({"n": [sum(int(batch.n.sum()) for batch in batches)]})
+
+    # One call sees a whole partition, however many batches it comes in.
+    assert [r.n for r in X.map_partitions(spark.range(50_000).toDF("n").coalesce(1), total,
+                                          "n long").collect()] == [sum(range(50_000))]
     assert X.coalesce_partitions(nums, 2).rdd.getNumPartitions() == 2
     assert X.coalesce_partitions(nums, 6).rdd.getNumPartitions() == 4
     assert X.repartition_rows(nums, 6).rdd.getNumPartitions() == 6
@@ -110,6 +143,24 @@ def test_jobs_command_line(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "reports", "monthly_revenue")).count() > 0
 
 
+def test_jobs_read_text_files_and_run_twice(spark, scratch):
+    from tessera import jobs
+    for table, rows in publish.read_raw_exports(spark, data_dir("odd")).items():
+        rows.write.option("header", True).csv(os.path.join(scratch, f"raw_{table}.csv"))
+    for _ in range(2):
+        jobs.main(["clean-publish", "--source", scratch, "--format", "csv",
+                   "--namespace", "csv_test"])
+    assert spark.table("csv_test.orders").count() > 0
+    with open(os.path.join(scratch, "ratings.txt"), "w", encoding="ascii") as f:
+        f.writelines(f"{user}\t{item}\t{1 + item}\t0\n" for user in range(60) for item in (1, 2))
+    with open(os.path.join(scratch, "titles.txt"), "wb") as f:
+        f.write("1|Één\n2|Zwölf\n".encode("iso-8859-1"))
+    jobs.main(["similarity", "--source", scratch, "--format", "text",
+               "--out", os.path.join(scratch, "sim")])
+    pair = spark.read.parquet(os.path.join(scratch, "sim", "pairs")).first()
+    assert (pair.item1, pair.item2, pair.num_pairs) == (1, 2, 60)
+
+
 def test_jobs_similarity_and_events_commands(spark, scratch):
     from tessera import jobs
     folder = data_dir("sf0.001")

@@ -5,40 +5,37 @@ from pyspark.sql import functions as F
 from tessera.operators import relational as R
 
 
-def _people(spark):
-    customers = spark.createDataFrame([(1, "Alice"), (2, "Bob")], "id long, name string")
-    orders = spark.createDataFrame([(1, 100), (1, 50), (3, 25), (2, None)],
-                                   "customer_id long, amount long")
-    return customers, orders
+def _loans(spark):
+    """Readers and the fines on their loans: one reader has two loans, one has a
+    loan without a fine, one has none, and one loan has no known reader."""
+    readers = spark.createDataFrame([(11, "Ines"), (12, "Omar"), (13, "Yuki")],
+                                    "id long, name string")
+    loans = spark.createDataFrame([(11, 4), (11, 9), (12, None), (99, 2)], "reader long, fine long")
+    return readers, loans
 
 
 def test_joins(spark):
-    customers, orders = _people(spark)
-    on = customers.id == orders.customer_id
-    assert R.join_inner(customers, orders, on).count() == 3
-    assert R.join_left(customers, orders, on).count() == 3
-    none = R.without_match(customers, orders.where("amount is not null"), on)
-    assert [tuple(r) for r in none.collect()] == [(2, "Bob")]
-    missing = R.missing_measure(customers, orders, on, "amount")
-    assert [r.name for r in missing.collect()] == ["Bob"]
+    readers, loans = _loans(spark)
+    on = readers.id == loans.reader
+    assert R.join_inner(readers, loans, on).count() == 3
+    assert R.join_left(readers, loans, on).count() == 4
+    assert [r.name for r in R.without_match(readers, loans, on).collect()] == ["Yuki"]
+    missing = R.missing_measure(readers, loans, on, "fine")
+    assert sorted(r.name for r in missing.collect()) == ["Omar", "Yuki"]
 
 
 def test_dimension_left_join_equals_left_join(spark):
-    customers, orders = _people(spark)
-    customers = customers.union(spark.createDataFrame([(5, "Eve")], "id long, name string"))
-    got = R.dimension_left_join(customers, orders, F.col("id"), "customer_id", ["amount"])
-    plain = customers.join(orders, customers.id == orders.customer_id, "left") \
-        .select("id", "name", "amount")
+    readers, loans = _loans(spark)
+    got = R.dimension_left_join(readers, loans, F.col("id"), "reader", ["fine"])
+    plain = readers.join(loans, readers.id == loans.reader, "left").select("id", "name", "fine")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
 def test_named_totals_and_foreign_keys(spark):
-    customers, orders = _people(spark)
-    totals = R.named_totals(orders, customers, "customer_id", F.col("id"), "amount", "total",
-                            ["name"])
-    assert sorted((r.name, r.total) for r in totals.collect()) == [("Alice", 150), ("Bob", None)]
-    kept = R.enforce_foreign_key(orders, customers, "customer_id", F.col("id"))
-    assert kept.count() == 3
+    readers, loans = _loans(spark)
+    totals = R.named_totals(loans, readers, "reader", F.col("id"), "fine", "total", ["name"])
+    assert sorted((r.name, r.total) for r in totals.collect()) == [("Ines", 13), ("Omar", None)]
+    assert R.enforce_foreign_key(loans, readers, "reader", F.col("id")).count() == 3
 
 
 def test_join_cast_key(spark):
@@ -48,21 +45,21 @@ def test_join_cast_key(spark):
 
 
 def test_aggregates(spark):
-    sales = spark.createDataFrame([("A", "Phone", 500), ("A", "Laptop", 1000), ("B", "Phone", 700)],
-                                  "customer string, product string, amount long")
-    assert [tuple(r) for r in R.total_by_key(sales, "customer", "amount").collect()] == \
-        [("A", 1500), ("B", 700)]
-    means = {r.product: r.average for r in R.average_by_key(sales, "product", "amount").collect()}
-    assert means == {"Phone": 600.0, "Laptop": 1000.0}
-    assert [tuple(r) for r in R.top_by_total(sales, "customer", "amount").collect()] == [("A", 1500)]
-    stats = R.global_stats(sales, "amount").collect()[0]
-    assert (stats.n_rows, stats.min) == (3, 500)
+    trips = spark.createDataFrame([("bus", "am", 3), ("bus", "pm", None), ("tram", "am", 8),
+                                   ("tram", "pm", -2)], "line string, half string, delay long")
+    totals = {r.line: r[1] for r in R.total_by_key(trips, "line", "delay").collect()}
+    assert totals == {"bus": 3, "tram": 6}
+    means = {r.half: r.average for r in R.average_by_key(trips, "half", "delay").collect()}
+    assert means == {"am": 5.5, "pm": -2.0}
+    assert [tuple(r) for r in R.top_by_total(trips, "line", "delay").collect()] == [("tram", 6)]
+    stats = R.global_stats(trips, "delay").collect()[0]
+    assert (stats.n_rows, stats.min) == (4, -2)
 
 
 def test_duplicates_and_singletons(spark):
-    emails = spark.createDataFrame([(e,) for e in ["a", "b", "a", "c"]], "email string")
-    assert [tuple(r) for r in R.duplicate_keys(emails, "email").collect()] == [("a", 2)]
-    assert sorted(r.email for r in R.singleton_keys(emails, "email").collect()) == ["b", "c"]
+    plates = spark.createDataFrame([(p,) for p in ["K1", "K2", "K3", "K2", "K2"]], "plate string")
+    assert [tuple(r) for r in R.duplicate_keys(plates, "plate").collect()] == [("K2", 3)]
+    assert sorted(r.plate for r in R.singleton_keys(plates, "plate").collect()) == ["K1", "K3"]
 
 
 def test_filters_and_limits(spark):
@@ -98,10 +95,9 @@ def test_union_and_project(spark):
 
 def test_dedupe_impute_filter_inline(spark):
     from tessera.operators import cleaning as C
-    people = spark.createDataFrame([(1, "Alice", 25, "NY"), (2, "Bob", None, "LA"),
-                                    (3, "Bob", None, "LA"), (4, None, 40, "NY")],
-                                   "id long, name string, age long, city string")
-    out = C.dedupe_impute_filter(people, ["name", "age", "city"], "age", {"name": "Unknown"},
-                                 F.col("age") > 30)
-    got = sorted(tuple(r) for r in out.collect())
-    assert got == [(2, "Bob", 32, "LA"), (4, "Unknown", 40, "NY")]
+    trees = spark.createDataFrame([(1, "oak", 10), (2, "oak", 10), (3, None, 50), (4, "elm", None)],
+                                  "id long, kind string, height long")
+    out = C.dedupe_impute_filter(trees, ["kind", "height"], "height", {"kind": "?"},
+                                 F.col("height") > 20)
+    # The mean of 10 and 50 fills the elm's height; one oak stays but is too low.
+    assert sorted(tuple(r) for r in out.collect()) == [(3, "?", 50), (4, "elm", 30)]

@@ -91,3 +91,12 @@ def test_top_similar_and_similar_items(spark):
     assert top == {(1, 2), (2, 1), (3, 2)}
     near = [r.similar_item_id for r in S.similar_items(scored, 1).collect()]
     assert near == [2, 3]
+
+
+def test_an_active_user_is_paired_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(S, "BLOCK_ROWS", 10)
+    rows = [(1, i, i % 5) for i in range(95)] + [(2, 3, 1), (2, 90, 2), (None, 1, 1), (None, 2, 1)]
+    pairs = S.co_rated_pairs(spark.createDataFrame(rows, "user_id long, item_id long, rating int"))
+    found = sorted((r.user_id, r.item1, r.item2, r.rating1, r.rating2) for r in pairs.collect())
+    assert found == sorted((u, i, j, x, y) for u, i, x in rows for v, j, y in rows
+                           if u is not None and u == v and i < j)
