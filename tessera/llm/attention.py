@@ -10,12 +10,15 @@ from __future__ import annotations
 import numpy as np
 
 WINDOW = 64
+#: Ids that a window shares with the one before it.
+LOOK_BACK = 16
 GRID = 32
 WIDTH = 2 * GRID
+#: Width of queries, keys and values.
+HEAD = 16
 CELLS = 2 * GRID ** 3 + GRID ** 2
-SIZES = {"token": (GRID * GRID, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
-         "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "row": (WIDTH, GRID),
-         "row_bias": (GRID,), "shift": (GRID, WIDTH), "column": (WIDTH, GRID),
+SIZES = {"token": (GRID * GRID, WIDTH), "place": (WINDOW, WIDTH), "look": (WIDTH, 3 * HEAD),
+         "found": (HEAD, WIDTH), "next": (WIDTH, 2 * GRID), "row_bias": (GRID,),
          "column_bias": (GRID, GRID)}
 FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 
@@ -40,18 +43,20 @@ def new_model(counts: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
     model["column_bias"] = np.log(grid / grid.sum(1, keepdims=True)).astype(np.float32)
     follow = counts[:2 * GRID ** 3].reshape(2, GRID * GRID, GRID)
     small = np.float32(0.1)  # keeps the logits in the straight part of tanh
-    for part, axis, name in ((0, 1, "row"), (1, 0, "column")):
+    for part, axis in ((0, 1), (1, 0)):
         usual = grid.sum(axis) / grid.sum()
         share = (follow[part] + 5 * usual) / (follow[part].sum(1, keepdims=True) + 5)
         place = slice(part * GRID, (part + 1) * GRID)
         model["token"][:, place] = small * np.log(share / usual)
-        model[name][place] += np.eye(GRID, dtype=np.float32) / small
+        model["next"][place, place] += np.eye(GRID, dtype=np.float32) / small
     return model
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(-1, keepdims=True))
-    x /= x.sum(-1, keepdims=True)
+    """Shares along the last axis.  A bound, in place of a search for each
+    maximum, keeps every power finite; sums are taken as matrix products."""
+    x = np.exp(np.minimum(x, 80))
+    x /= x @ np.ones((x.shape[-1], 1), np.float32) + np.float32(1e-30)
     return x
 
 
@@ -59,16 +64,15 @@ def forward(model: dict, inputs: np.ndarray, targets: np.ndarray, skip: int = 0)
     """Probabilities of the targets' rows and columns, and what training needs.
     The first ``skip`` inputs are only looked back at; they have no targets."""
     n = inputs.shape[1]
-    x = model["token"][inputs] + model["place"][:n]
-    k, v, x = x @ model["key"], x @ model["value"], x[:, skip:]
-    q = x @ model["query"]
-    weights = softmax(q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + FUTURE[skip:n, :n])
-    h = np.tanh(x + weights @ v)
-    row = targets // GRID
-    rows = softmax(h @ model["row"] + model["row_bias"])
-    shifted = h + model["shift"][row]
-    columns = softmax(shifted @ model["column"] + model["column_bias"][row])
-    return rows, columns, (x, q, k, v, weights, h, row, shifted)
+    seen = (model["token"] @ model["look"])[inputs] + model["place"][:n] @ model["look"]
+    q, k, v = seen[:, skip:, :HEAD], seen[..., HEAD:2 * HEAD], seen[..., 2 * HEAD:]
+    weights = softmax(q @ k.transpose(0, 2, 1) * np.float32(HEAD ** -0.5) + FUTURE[skip:n, :n])
+    found = weights @ v
+    h = np.tanh(model["token"][inputs[:, skip:]] + model["place"][skip:n] + found @ model["found"])
+    logits, row = h @ model["next"], targets // GRID
+    rows = softmax(logits[..., :GRID] + model["row_bias"])
+    columns = softmax(logits[..., GRID:] + model["column_bias"][row])
+    return rows, columns, (q, k, v, weights, found, h, row)
 
 
 def log10_probabilities(model: dict, inputs: np.ndarray, targets: np.ndarray,
@@ -82,30 +86,36 @@ def log10_probabilities(model: dict, inputs: np.ndarray, targets: np.ndarray,
 
 def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean cross-entropy over a batch of full windows."""
-    rows, columns, (x, q, k, v, weights, h, row, shifted) = forward(model, inputs, targets)
-    scale = np.float32(WIDTH ** -0.5)
-    count = np.float32(targets.size)
+    rows, columns, (q, k, v, weights, found, h, row) = forward(model, inputs, targets)
     for part, index in ((rows, row), (columns, targets % GRID)):
         np.put_along_axis(part, index[..., None],
                           np.take_along_axis(part, index[..., None], -1) - 1, -1)
-        part /= count
+        part /= np.float32(targets.size)
     flat = lambda a: a.reshape(-1, a.shape[-1])
-    out = {name: np.zeros_like(model[name]) for name in ("token", "shift", "column_bias", "place")}
-    out["row"], out["row_bias"] = flat(h).T @ flat(rows), flat(rows).sum(0)
-    out["column"] = flat(shifted).T @ flat(columns)
-    np.add.at(out["column_bias"], row.ravel(), flat(columns))
-    back = columns @ model["column"].T
-    np.add.at(out["shift"], row.ravel(), flat(back))
-    d = (back + rows @ model["row"].T) * (1 - h * h)
-    dv = weights.transpose(0, 2, 1) @ d
-    dw = d @ v.transpose(0, 2, 1)
-    dw = weights * (dw - (dw * weights).sum(-1, keepdims=True)) * scale
-    dq, dk = dw @ k, dw.transpose(0, 2, 1) @ q
-    for name, part in (("query", dq), ("key", dk), ("value", dv)):
-        out[name] = flat(x).T @ flat(part)
-    dx = d + dq @ model["query"].T + dk @ model["key"].T + dv @ model["value"].T
-    out["place"][:inputs.shape[1]] = dx.sum(0)
-    np.add.at(out["token"], inputs.ravel(), flat(dx))
+    logits = np.concatenate([rows, columns], -1)
+    out = {"next": flat(h).T @ flat(logits), "row_bias": flat(rows).sum(0),
+           "column_bias": sums_by(row, columns, GRID)}
+    d = logits @ model["next"].T * (1 - h * h)
+    out["found"] = flat(found).T @ flat(d)
+    dv = d @ model["found"].T
+    dw = dv @ v.transpose(0, 2, 1)
+    dw = weights * (dw - (dw * weights).sum(-1, keepdims=True)) * np.float32(HEAD ** -0.5)
+    seen = np.concatenate([dw @ k, dw.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ dv], -1)
+    x = model["token"][inputs] + model["place"][:inputs.shape[1]]
+    out["look"] = flat(x).T @ flat(seen)
+    d += seen @ model["look"].T
+    out["place"] = np.zeros_like(model["place"])
+    out["place"][:inputs.shape[1]] = d.sum(0)
+    out["token"] = sums_by(inputs, d, GRID * GRID)
+    return out
+
+
+def sums_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the vectors that share an index, for each index below ``size``."""
+    order = np.argsort(index, axis=None, kind="stable")
+    found, starts = np.unique(index.ravel()[order], return_index=True)
+    out = np.zeros((size, values.shape[-1]), np.float32)
+    out[found] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], starts)
     return out
 
 
@@ -124,36 +134,30 @@ def train(model: dict, windows: np.ndarray, batch: int = 16, rate: float = 4e-3)
     return model
 
 
-def score_texts(model: dict, texts: list[np.ndarray], start: int, batch: int = 64) -> list[float]:
-    """The log10 probability of each text's ids.
+def score_texts(model: dict, texts: list[np.ndarray], start: int, batch: int = 64) -> np.ndarray:
+    """The log10 probability of each id of all texts, one text after another.
 
-    Windows overlap by half.  A window scores only ids that no earlier one has
-    scored, so all but the first ids see at least half a window before them.
+    Windows overlap by LOOK_BACK ids.  A window scores only ids that no earlier
+    one has scored, and sees those that it shares with the one before it.
     """
-    half, scores = WINDOW // 2, np.zeros(len(texts))
-    windows = []
-    for i, ids in enumerate(texts):
+    windows, place = [], 0
+    for ids in texts:
         padded = np.concatenate([[start], ids])
-        for at in range(0, max(len(ids) - half, 1), half):
-            windows.append((i, padded[at:at + WINDOW + 1], half if at else 0))
-        if len(windows) >= 16 * batch:
-            _add_scores(model, windows, scores, batch)
-            windows = []
-    _add_scores(model, windows, scores, batch)
-    return scores.tolist()
-
-
-def _add_scores(model: dict, windows: list[tuple], scores: np.ndarray, batch: int) -> None:
-    """Add the scores of windows (text, ids, skip), in batches of like length."""
-    for skip in (0, WINDOW // 2):
-        alike = sorted((w for w in windows if w[2] == skip), key=lambda w: len(w[1]))
+        for at in range(0, max(len(ids) - LOOK_BACK, 1), WINDOW - LOOK_BACK):
+            windows.append((padded[at:at + WINDOW + 1], LOOK_BACK if at else 0, place + at))
+        place += len(ids)
+    scores = np.zeros(place)
+    for skip in (0, LOOK_BACK):
+        alike = sorted((w for w in windows if w[1] == skip), key=lambda w: len(w[0]))
         for first in range(0, len(alike), batch):
             part = alike[first:first + batch]
-            sizes = np.array([len(ids) for _, ids, _ in part])
+            sizes = np.array([len(window) for window, _, _ in part])
             ids = np.zeros((len(part), sizes[-1]), np.int64)
-            for i, (_, window, _) in enumerate(part):
+            for i, (window, _, _) in enumerate(part):
                 ids[i, :len(window)] = window
             logs = log10_probabilities(model, ids[:, :-1], ids[:, 1 + skip:], skip)
-            real = np.arange(1 + skip, sizes[-1]) < sizes[:, None]
-            np.add.at(scores, [text for text, _, _ in part],
-                      np.where(real, logs, 0).sum(1, dtype=np.float64))
+            offset = np.arange(skip, sizes[-1] - 1)
+            real = offset < sizes[:, None] - 1
+            places = np.array([at for _, _, at in part])[:, None] + offset
+            scores[places[real]] = logs[real]
+    return scores

@@ -6,9 +6,12 @@ Training windows come from all training texts at one rate, so they grow with
 the corpus.  Tasks train on their shares of them, and the driver averages the
 weights after each pass.
 
-For comparison, each text also gets its probability by word counts.  Counts of
-all words fit no single machine, so documents are dealt into blocks, and each
-block is scored next to the counts of just its own words.
+Attention knows the context and can spell any word, while counts over the whole
+corpus know best how common a word is.  A word's probability is therefore a
+fixed mixture of the two.  Counts of all words fit no single machine, so
+documents are dealt into blocks, and each block is scored next to the counts of
+just its own words.  The same counts give each text a plain add-one probability
+for comparison.
 """
 
 from __future__ import annotations
@@ -36,12 +39,14 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 END = "\n"
 END_ID = GRID * GRID - 1
 #: One training window for so many words of text.
-WORDS_PER_WINDOW = 200
+WORDS_PER_WINDOW = 400
 WINDOWS_PER_TASK = 20_000
-PASSES = 2
+PASSES = 1
+#: The share of the attention model in a word's probability.
+ATTENTION_SHARE = 0.3
 BLOCK_BYTES = 32 << 20
 SCORES = ("id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-          "score double")
+          "score double, attention_score double")
 
 
 def small_vocabulary(content: str, size: int = END_ID) -> str:
@@ -141,8 +146,9 @@ def train_on(windows: DataFrame) -> dict[str, np.ndarray]:
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                     text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
-    """id, held_out, n_tokens, n_known, train_tokens, base_score and score of
-    every document, learnt from those not held out.
+    """id, held_out, n_tokens, n_known, train_tokens, base_score (add-one word
+    counts), score (the mixture) and attention_score (the attention model by
+    itself) of every document, learnt from those not held out.
 
     Scores are log10 probabilities.  A null or empty text is one end.  If all
     documents are held out, every word is unknown.  An empty table gives no rows.
@@ -182,15 +188,22 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
                     yield score_rows(rows[start:start + 256], subwords, uses)
 
     def score_rows(rows: pd.DataFrame, subwords: Subwords, uses: dict) -> pd.DataFrame:
-        tokens = [[*WORD.findall(text), END] for text in rows["text"]]
-        counts = [np.array([uses[word] for word in words]) for words in tokens]
+        texts = [[*WORD.findall(text), END] for text in rows["text"]]
+        sizes = np.array([len(words) for words in texts])
+        count = np.array([uses[word] for words in texts for word in words])
+        parts = [[subwords[word] for word in words] for words in texts]
+        length = np.array([len(ids) for words in parts for ids in words])
+        spelt = np.add.reduceat(
+            score_texts(shared.value[1], [np.concatenate(words) for words in parts], END_ID),
+            np.cumsum(length) - length)
+        mixed = np.log10(ATTENTION_SHARE * 10 ** np.maximum(spelt, -300)
+                         + (1 - ATTENTION_SHARE) * count / max(total, 1))
+        of_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
         return pd.DataFrame({
             "id": rows["id"].astype("Int64"), "held_out": rows["held_out"].astype(bool),
-            "n_tokens": [len(words) for words in tokens],
-            "n_known": [int((c > 0).sum()) for c in counts],
-            "base_score": [float(np.log10((c + 1) / unseen).sum()) for c in counts],
-            "score": score_texts(shared.value[1], [
-                np.concatenate([subwords[word] for word in words]) for words in tokens], END_ID)})
+            "n_tokens": sizes, "n_known": of_text((count > 0).astype(np.int64)),
+            "base_score": of_text(np.log10((count + 1) / unseen)),
+            "score": of_text(mixed), "attention_score": of_text(spelt)})
 
     dictionary = used.select("block", "word").join(counts, "word").select(
         "block", "word", "uses", *[F.lit(None).cast(kind).alias(name) for name, kind in (
@@ -208,4 +221,4 @@ def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return score_documents(docs, is_held_out("doc_id")).select(
         F.col("id").alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens",
-        "base_score", "score")
+        "base_score", "score", "attention_score")

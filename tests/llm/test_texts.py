@@ -146,5 +146,22 @@ def test_scores_of_documents(documents, no_documents):
         math.log10((uses[x] + 1) / unseen) for x in w), 3)) for i, w in tokens)
     assert Counter((r.id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 3))
                    for r in found) == expected
-    assert all(r.score < 0 for r in found)
+    assert all(r.attention_score < 0 and r.score < 0 for r in found)
     assert lm_scoring.score_documents(no_documents, held_out).count() == 0
+
+
+def test_each_subword_is_scored_once_with_what_stands_before_it():
+    random = np.random.default_rng(1)
+    texts = [random.integers(0, attention.GRID ** 2, size) for size in (1, 16, 64, 65, 300)]
+    model = attention.new_model(attention.pair_counts(random.integers(0, 1024, (50, 65))))
+    found = attention.score_texts(model, texts, 5)
+    place = 0
+    for ids in texts:
+        padded = np.concatenate([[5], ids])
+        for i in range(len(ids)):
+            step = attention.WINDOW - attention.LOOK_BACK
+            at = 0 if i < attention.WINDOW else (i - attention.LOOK_BACK) // step * step
+            alone = attention.log10_probabilities(model, padded[None, at:i + 1], padded[None, at + 1:i + 2])
+            assert abs(alone[0, -1] - found[place + i]) < 1e-3
+        place += len(ids)
+    assert place == len(found)
