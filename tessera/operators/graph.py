@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.relational import rows_at_minimum
 from tessera.operators.text import blank_split
+from tessera.session import run_folder, write_and_reread
 
 
 def node_degrees(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -33,3 +34,32 @@ def least_connected(lines: DataFrame, names: DataFrame, col: str = "line",
     keyed = lowest.select(F.col("node").try_cast("long").alias(node_id), "degree")
     return keyed.join(names.select(node_id, name), node_id, "inner") \
         .select(node_id, name, "degree")
+
+
+def degrees_of_separation(lines: DataFrame, start: str, col: str = "line") -> DataFrame:
+    """(node, degrees) for every node that connections, taken both ways, link
+    to ``start``.
+
+    The search moves out one connection at a time and writes each ring of
+    nodes.  Neighbours of a ring lie in it or in the ring before or after it,
+    so a step compares new nodes with two rings and not with all found ones.
+    """
+    spark = lines.sparkSession
+    tokens = F.array_remove(blank_split(col), "")
+    pairs = lines.select(tokens.alias("tokens")).where(F.size("tokens") > 1).select(
+        F.col("tokens")[0].alias("a"), F.explode(F.slice("tokens", 2, F.size("tokens"))).alias("b"))
+    links = write_and_reread(pairs.union(pairs.select("b", "a")).distinct(), "graph-links")
+    out = run_folder(spark, "graph-rings")
+    known = lines.where(F.array_contains(blank_split(col), start)).limit(1)
+    ring = known.select(F.lit(start).alias("node"), F.lit(0).alias("degrees"))
+    before, degrees = ring.limit(0), 0
+    while True:
+        ring.write.parquet(f"{out}/ring-{degrees}")
+        ring = spark.read.schema("node string, degrees int").parquet(f"{out}/ring-{degrees}")
+        if ring.isEmpty():
+            return spark.read.schema(ring.schema).parquet(f"{out}/ring-*")
+        degrees += 1
+        found = links.join(ring, links["a"] == ring["node"], "left_semi").select(
+            F.col("b").alias("node")).distinct()
+        near = ring.union(before).select("node")
+        before, ring = ring, found.join(near, "node", "left_anti").withColumn("degrees", F.lit(degrees))

@@ -14,6 +14,11 @@ def node_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return G.node_degrees(load(spark, folder, "graph_lines"), "line")
 
 
+def degrees_of_separation(spark: SparkSession, folder: str, start: str = "1") -> DataFrame:
+    """Connections between a chosen node and every node within its reach."""
+    return G.degrees_of_separation(load(spark, folder, "graph_lines"), start)
+
+
 def least_connected(spark: SparkSession, folder: str) -> DataFrame:
     """Names of the nodes with the fewest connections, ties included."""
     return G.least_connected(load(spark, folder, "graph_lines"), load(spark, folder, "node_names"))

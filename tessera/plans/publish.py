@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import union_all
+from tessera.plans import reports
 from tessera.plans.retail import (CLEAN_CUSTOMERS_SQL, CLEAN_ORDERS_SQL, CLEAN_PRODUCTS_SQL,
                                   clean_customers, clean_orders, clean_products, raw_customers,
                                   raw_orders, raw_products)
 from tessera.session import run_folder
-from tessera.sources.catalog import (ensure_namespace, preview_table, register_table,
+from tessera.sources.catalog import (ensure_namespace, preview_table, publish_table, register_table,
                                      row_count, write_version)
-from tessera.sources.files import read_csv_typed
+from tessera.sources.files import read_csv_exact
 from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA
 
 TABLES = ["customers", "products", "orders"]
@@ -72,7 +73,7 @@ def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three raw exports as ``raw_<table>.csv`` with a header line."""
     schemas = {"customers": RAW_CUSTOMERS_SCHEMA, "products": RAW_PRODUCTS_SCHEMA,
                "orders": RAW_ORDERS_SCHEMA}
-    return {t: read_csv_typed(spark, f"{folder}/raw_{t}.csv", schemas[t]) for t in TABLES}
+    return {t: read_csv_exact(spark, f"{folder}/raw_{t}.csv", schemas[t]) for t in TABLES}
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -100,6 +101,34 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
         .orderBy("table_name")
 
 
+def business_reports(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """The nine business reports over the published tables of a namespace."""
+    customers, products, orders = (spark.table(f"{namespace}.{t}") for t in TABLES)
+    return {
+        "record_counts": union_all(*[row_count(spark, f"{namespace}.{t}") for t in TABLES]),
+        "revenue_by_category": reports.revenue_by_category(orders, products),
+        "top_customers": reports.top_customers(customers, orders),
+        "monthly_revenue": reports.monthly_revenue(orders),
+        "status_breakdown": reports.status_breakdown(orders),
+        "inventory_health": reports.inventory_health(products),
+        "revenue_by_country": reports.revenue_by_country(customers, orders),
+        "buyer_segments": reports.buyer_segments(orders),
+        "discount_impact": reports.discount_impact(orders),
+    }
+
+
+def retail_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the cleaned tables once, save every business report on them as a
+    table, and count the rows of each."""
+    location = run_folder(spark, "retail")
+    retail_pipeline(read_raw_exports(spark, folder), "retail", location)
+    saved = business_reports(spark, "retail")
+    for name, report in saved.items():
+        publish_table(report, f"retail.{name}", f"{location}/{name}")
+    return union_all(*[row_count(spark, f"retail.{name}") for name in saved]) \
+        .withColumnsRenamed({"table_name": "report_name", "record_count": "row_count"})
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL.
 

@@ -90,6 +90,30 @@ def monthly_revenue(orders: DataFrame) -> DataFrame:
                     money_total("revenue").alias("monthly_revenue")).orderBy("order_month")
 
 
+def monthly_revenue_by_status(orders: DataFrame) -> DataFrame:
+    """Revenue per month with one column per order status; orders without a
+    status count as UNKNOWN.  A cell without amounts is null."""
+    status = F.coalesce("order_status", F.lit("UNKNOWN"))
+    cells = order_totals(orders.select(
+        F.trunc("order_date", "month").alias("order_month"), status.alias("order_status"),
+        "quantity", "total_amount"), ["order_month", "order_status"])
+    return R.pivot_wide(cells.withColumn("total", money_total("revenue")), "order_month",
+                        "order_status", "total", [*P.ORDER_STATUSES, "UNKNOWN"]).orderBy("order_month")
+
+
+def product_profit(orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, cost and profit per product over orders with an amount,
+    losses first; a product without a cost has no profit."""
+    sold = order_totals(orders.where(F.col("total_amount").isNotNull()), "product_id")
+    joined = sold.join(products.select("product_id", "product_name", "category", "cost"), "product_id")
+    revenue = F.coalesce(F.col("revenue.exact").cast("double"), F.col("revenue.near"))
+    cost = F.col("cost") * F.col("units")
+    return joined.select(
+        "product_id", "product_name", "category", F.col("units").alias("units_sold"),
+        money_total("revenue").alias("revenue"), rounded(cost).alias("total_cost"),
+        rounded(revenue - cost).alias("profit")).orderBy(F.col("profit").asc_nulls_last())
+
+
 def status_breakdown(orders: DataFrame) -> DataFrame:
     """Order count, share of all orders and value per order status."""
     g = order_totals(orders, "order_status")
@@ -231,6 +255,15 @@ def monthly_revenue_query(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_revenue(cleaned_tables(spark, folder)[2])
 
 
+def monthly_revenue_by_status_query(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_revenue_by_status(cleaned_tables(spark, folder)[2])
+
+
+def product_profit_query(spark: SparkSession, folder: str) -> DataFrame:
+    _, products, orders = cleaned_tables(spark, folder)
+    return product_profit(orders, products)
+
+
 def status_breakdown_query(spark: SparkSession, folder: str) -> DataFrame:
     return status_breakdown(cleaned_tables(spark, folder)[2])
 

@@ -26,9 +26,13 @@ ORDER_REQUIRED = ["order_id", "customer_id", "product_id", "order_date", "quanti
 def clean_customers(raw: DataFrame) -> DataFrame:
     """Typed customers: null tokens, one row per raw id text, int id, valid
     email/phone/date/flag/points, and all required fields present."""
-    c = C.normalize_nulls(raw)
-    c = C.deduplicate(c, "customer_id")
-    c = c.withColumns({
+    c = typed_customers(C.deduplicate(C.normalize_nulls(raw), "customer_id"))
+    return C.drop_incomplete(c, CUSTOMER_REQUIRED)
+
+
+def typed_customers(normalized: DataFrame) -> DataFrame:
+    """Per-row customer rules applied to normalized raw customers."""
+    c = normalized.withColumns({
         "customer_id": P.parse_int("customer_id"),
         "email": P.clean_email("email"),
         "phone": P.clean_phone("phone"),
@@ -40,16 +44,19 @@ def clean_customers(raw: DataFrame) -> DataFrame:
     })
     # Checks on parsed values run in their own projection, which Spark keeps
     # separate so that each parsed value is computed once.
-    c = C.clamp_min(c, "loyalty_points", 0)
-    return C.drop_incomplete(c, CUSTOMER_REQUIRED)
+    return C.clamp_min(c, "loyalty_points", 0)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Typed products with valid ids, tidy names, parsed money, stock, weight,
     dates and flags; the product id is unique."""
-    p = C.normalize_nulls(raw)
-    p = C.deduplicate(p, "product_id")
-    p = p.withColumns({
+    p = typed_products(C.deduplicate(C.normalize_nulls(raw), "product_id"))
+    return C.drop_incomplete(p, PRODUCT_REQUIRED)
+
+
+def typed_products(normalized: DataFrame) -> DataFrame:
+    """Per-row product rules applied to normalized raw products."""
+    p = normalized.withColumns({
         "product_id": P.require_pattern("product_id", P.PRODUCT_ID_PATTERN),
         "product_name": P.title_case("product_name", strip_quotes=True),
         "category": P.title_case("category"),
@@ -61,13 +68,12 @@ def clean_products(raw: DataFrame) -> DataFrame:
         "created_date": P.parse_date("created_date"),
         "is_active": P.parse_boolean("is_active"),
     })
-    p = p.withColumns({
+    return p.withColumns({
         "price": P.require_range("price", lo=0),
         "cost": P.require_range("cost", lo=0),
         "stock_quantity": P.clamp_min("stock_quantity", 0),
         "weight_kg": P.require_range("weight_kg", lo=0),
     })
-    return C.drop_incomplete(p, PRODUCT_REQUIRED)
 
 
 def typed_orders(normalized: DataFrame) -> DataFrame:

@@ -19,6 +19,16 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
             .option("enforceSchema", True).csv(path))
 
 
+def read_csv_exact(spark: SparkSession, path: str, schema: StructType,
+                   line_end: str = "\n") -> DataFrame:
+    """CSV with a header line whose fields are kept character for character.
+    Quoted fields may hold separators, line breaks and doubled quotes, so a
+    file is read by one task.  Columns bind by position; empty text is null."""
+    rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+            .option("multiLine", True).option("lineSep", line_end).option("escape", '"').csv(path))
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """CSV with a header and inferred column types (one extra pass over the
     data; prefer a declared schema for large inputs)."""

@@ -12,7 +12,7 @@ replayed batch cannot change.  No job deletes existing output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.parsing import hour_start
@@ -43,7 +43,13 @@ def event_type(route: str = "route") -> F.Column:
 
 
 def ingest_events(posts: DataFrame) -> DataFrame:
-    """Accepted posts as (post_id, status, type, message, received_at).
+    """Accepted posts as (post_id, status, type, message, received_at)."""
+    return accepted_posts(posts).select(
+        "post_id", F.lit("logged").alias("status"), "type", "message", "received_at")
+
+
+def accepted_posts(posts: DataFrame) -> DataFrame:
+    """Accepted posts as (post_id, client_id, type, message, received_at).
 
     Works on a batch or a streaming DataFrame.  The body must be exactly one
     JSON object: read as the inside of an array it has to give one element,
@@ -54,12 +60,12 @@ def ingest_events(posts: DataFrame) -> DataFrame:
     one = F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v struct<message:variant>")
     all_values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")),
                              "array<struct<message:variant>>")
-    parsed = posts.select("post_id", "received_at", event_type().alias("type"),
+    parsed = posts.select("post_id", "client_id", "received_at", event_type().alias("type"),
                           one["v"]["message"].alias("_message"), F.size(all_values).alias("_values"))
     accepted = parsed.where(F.col("type").isNotNull() & (F.col("_values") == 1)
                             & (F.schema_of_variant("_message") == "STRING"))
     return accepted.select(
-        "post_id", F.lit("logged").alias("status"), "type",
+        "post_id", "client_id", "type",
         F.variant_get("_message", "$", "string").alias("message"), "received_at")
 
 
@@ -144,6 +150,26 @@ def current_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return updates.groupBy("type", "hour").agg(F.max_by("n", "batch").alias("n"))
 
 
+def last_page_before(accepted: DataFrame) -> DataFrame:
+    """Each order with its client's last page event of the half hour before it.
+
+    Pages are dealt to the hours of the half hour that follows them, so an
+    order finds its page within its own hour and a busy client is split by hour.
+    """
+    half_hour = F.expr("INTERVAL 30 MINUTES")
+    at, is_page = F.col("received_at"), F.col("type") == "navigation"
+    hours = F.when(is_page, F.array_distinct(F.array(hour_start(at), hour_start(at + half_hour))))
+    dealt = accepted.where(~is_page | F.col("client_id").isNotNull()).withColumn(
+        "hour", F.explode(F.coalesce(hours, F.array(hour_start(at)))))
+    so_far = Window.partitionBy("client_id", "hour").orderBy("received_at").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    page = F.max(F.when(is_page, F.struct("received_at", "post_id", "message"))).over(so_far)
+    recent = F.when(F.col("page.received_at") >= at - half_hour, F.col("page"))
+    return dealt.withColumn("page", page).where(~is_page).withColumn("page", recent).select(
+        "post_id", "client_id", at.alias("ordered_at"), F.col("page.post_id").alias("page_post_id"),
+        F.col("page.message").alias("page_message"), F.col("page.received_at").alias("page_at"))
+
+
 # ---------------------------------------------------------------------------
 # Queries over a folder of tables; outputs go under the shared work folder.
 
@@ -169,6 +195,16 @@ def unique_event_posts_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/posts")
 
 
+def page_before_order_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders of the event stream with the page that came before each.  The
+    stream lands every accepted post once; pages are looked up among those
+    landed, so one that arrives late still counts by its time."""
+    base = run_folder(spark, "page_before_order")
+    dedupe_to_table(accepted_posts(read_posts_stream(spark, folder)), f"{base}/posts",
+                    f"{base}/checkpoint")
+    return last_page_before(spark.read.parquet(f"{base}/posts"))
+
+
 def accepted_event_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly counts of distinct accepted posts per type."""
     base = run_folder(spark, "event_counts")

@@ -53,3 +53,11 @@ def test_error_words_and_counts(spark):
     assert words == ["ERROR:", "CONNECTION", "FAILED", "ERRORS", "X"]
     counts = {r.token: r.n for r in T.word_counts(df, "s").collect()}
     assert counts["no"] == 2 and "" not in counts
+
+
+def test_degrees_of_separation(spark):
+    lines = spark.createDataFrame([("1 2  2 1",), ("3 2",), ("3 4 07",), ("7 8",), ("",), ("9",)], "line string")
+    found = {r.node: r.degrees for r in G.degrees_of_separation(lines, "1").collect()}
+    assert found == {"1": 0, "2": 1, "3": 2, "4": 3, "07": 3}
+    assert [tuple(r) for r in G.degrees_of_separation(lines, "9").collect()] == [("9", 0)]
+    assert G.degrees_of_separation(lines, "5").count() == 0

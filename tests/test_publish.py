@@ -5,6 +5,7 @@ import os
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.operators import partitions as X
 from tessera.plans import publish
@@ -172,3 +173,24 @@ def test_jobs_similarity_and_events_commands(spark, scratch):
     # A second run finds no new files and adds nothing.
     jobs.main(["events", "--source", folder, "--out", os.path.join(scratch, "events")])
     assert spark.read.parquet(os.path.join(scratch, "events")).count() == first > 0
+
+
+def test_csv_fields_are_kept_character_for_character(spark, scratch):
+    # Made-up export with other header names, odd blanks, quotes and line breaks.
+    path = os.path.join(scratch, "raw.csv")
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        file.write('x,"y,y"\n a\t,"b ""c"", \\"""\n"1\r\n2\r","é\n"\n,\n"",\\\n')
+    df = files.read_csv_exact(spark, path, StructType([StructField("a", StringType()),
+                                                       StructField("b", StringType())]))
+    assert [tuple(r) for r in df.collect()] == [
+        (" a\t", 'b "c", \\"'), ("1\r\n2\r", "é\n"), (None, None), (None, "\\")]
+
+
+def test_reports_are_saved_and_agree(spark, data_root):
+    found = {r.report_name: r.row_count for r in publish.retail_report_run(spark, f"{data_root}/odd").collect()}
+    assert len(found) == 9 and found["record_counts"] == 3
+    counts = {r.table_name: r.record_count for r in spark.table("retail.record_counts").collect()}
+    assert counts["products"] == found["inventory_health"]
+    for report, column in (("monthly_revenue", "order_count"), ("status_breakdown", "order_count"),
+                           ("revenue_by_country", "total_orders")):
+        assert spark.table(f"retail.{report}").agg({column: "sum"}).first()[0] == counts["orders"]

@@ -1,6 +1,7 @@
 """Streaming jobs: stream results equal batch results, and a restart from
 the checkpoint neither loses nor repeats rows."""
 
+import datetime
 import os
 
 import pyarrow.parquet as pq
@@ -148,3 +149,16 @@ def test_streams_read_tables_stored_as_folders(spark, scratch):
     assert [r.value for r in spark.read.text(f"{scratch}/log").collect()] == \
         ["[10:11:12] ORDER EVENT: two\\nlines"] * 20
     assert spark.read.parquet(f"{scratch}/rows").where("log_line like '%two\nlines'").count() == 20
+
+
+def test_last_page_within_half_an_hour(spark):
+    at = lambda text: datetime.datetime.fromisoformat(f"2024-03-01 {text}")
+    rows = [(1, "a", "navigation", "old", at("09:40:00")), (2, "a", "order", "o", at("10:10:00")),
+            (3, "a", "order", "o", at("10:10:01")), (4, "a", "navigation", "x", at("10:20:00")),
+            (5, "a", "navigation", "y", at("10:20:00")), (6, "a", "order", "o", at("10:20:00")),
+            (7, None, "navigation", "z", at("10:20:00")), (8, None, "order", "o", at("10:21:00")),
+            (9, "b", "order", "o", at("10:21:00"))]
+    posts = spark.createDataFrame(rows, "post_id long, client_id string, type string, message string, "
+                                        "received_at timestamp_ntz")
+    found = {r.post_id: r.page_message for r in E.last_page_before(posts).collect()}
+    assert found == {2: "old", 3: None, 6: "y", 8: None, 9: None}
