@@ -2,9 +2,9 @@
 
 Texts are lower-case words and one end.  The model sees them as subwords: the
 first merges of a public BPE vocabulary are a small vocabulary of their own.
-Training windows come from all training texts at one rate, so they grow with
-the corpus.  Tasks train on their shares of them, and the driver averages the
-weights after each pass.
+Training windows follow one another through all training texts, so every
+subword is learnt from.  Tasks train on their shares of them, and the driver
+averages the weights after each pass.
 
 Attention knows the context and can spell any word, while counts over the whole
 corpus know best how common a word is.  A word's probability is therefore a
@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import json
 import re
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,13 +37,13 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: A word cannot hold a line break, so it can stand for the end of a text.
 END = "\n"
 END_ID = GRID * GRID - 1
-#: One training window for so many words of text.
-WORDS_PER_WINDOW = 400
 WINDOWS_PER_TASK = 20_000
 PASSES = 1
 #: The share of the attention model in a word's probability.
 ATTENTION_SHARE = 0.3
 BLOCK_BYTES = 32 << 20
+#: Training windows are cut from about so many subwords at a time.
+CUT_SIZE = 1 << 20
 SCORES = ("id long, held_out boolean, n_tokens long, n_known long, base_score double, "
           "score double, attention_score double")
 
@@ -80,22 +79,33 @@ def is_held_out(id_col: str) -> Column:
 
 
 def training_windows(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Windows of WINDOW + 1 subwords from all texts in column ``text``."""
+    """Windows of WINDOW + 1 subwords that cover all texts in column ``text``.
+
+    The texts of a partition stand one after another, each with its end.  A
+    window starts with the last subword of the one before it, so every subword
+    is predicted once.  Ends fill the last window.
+    """
+    def windows(ids: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"ids": [ids[at:at + WINDOW + 1].tobytes()
+                                     for at in range(0, len(ids) - WINDOW, WINDOW)]})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         subwords = Subwords(vocabulary)
+        held, size = [subwords[END]], 1
         for batch in batches:
-            found = []
             for text in batch["text"]:
-                words = [*WORD.findall(text), END]
-                random = np.random.default_rng(zlib.crc32(text.encode()))
-                for _ in range(int(len(words) / WORDS_PER_WINDOW + random.random())):
-                    at = random.integers(-WINDOW // 4, len(words))
-                    part = [END] * int(at <= 0) + words[max(at, 0):max(at, 0) + WINDOW]
-                    ids = np.concatenate([subwords[word] for word in part])[:WINDOW + 1]
-                    found.append(np.pad(ids, (0, WINDOW + 1 - len(ids)), constant_values=END_ID))
-            if len(subwords) > 500_000:
-                subwords = Subwords(vocabulary)
-            yield pd.DataFrame({"ids": [ids.astype(np.int16).tobytes() for ids in found]})
+                held.append(np.concatenate([subwords[w] for w in [*WORD.findall(text), END]]))
+                size += len(held[-1])
+                if size > CUT_SIZE:
+                    ids = np.concatenate(held)
+                    yield windows(ids)
+                    held = [ids[(size - 1) // WINDOW * WINDOW:]]
+                    size = len(held[0])
+                    if len(subwords) > 500_000:
+                        subwords = Subwords(vocabulary)
+        if size > 1:
+            yield windows(np.pad(np.concatenate(held), (0, -(size - 1) % WINDOW),
+                                 constant_values=END_ID))
 
     return docs.mapInPandas(cut, "ids binary")
 
@@ -132,10 +142,13 @@ def train_on(windows: DataFrame) -> dict[str, np.ndarray]:
                 yield pd.DataFrame({"name": list(trained), "seen": seen,
                                     "weights": [w.tobytes() for w in trained.values()]})
 
-        dealt = windows.repartition(int(tasks), F.xxhash64("ids", F.lit(number)))
+        # By chance, because copies of a text have equal windows.
+        dealt = windows.repartition(int(tasks), F.rand(number))
         sums = {name: np.zeros_like(value, np.float64) for name, value in model.items()}
         seen = 0
-        for row in dealt.mapInPandas(run, "name string, seen long, weights binary").toLocalIterator():
+        trained = write_and_reread(
+            dealt.mapInPandas(run, "name string, seen long, weights binary"), "trained-weights")
+        for row in trained.toLocalIterator():
             weights = np.frombuffer(row.weights, np.float32).reshape(model[row.name].shape)
             sums[row.name] += row.seen * weights
             seen += row.seen * (row.name == "token")

@@ -150,6 +150,20 @@ def test_scores_of_documents(documents, no_documents):
     assert lm_scoring.score_documents(no_documents, held_out).count() == 0
 
 
+def test_training_windows_cover_every_subword_once(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "CUT_SIZE", 100)
+    vocabulary = lm_scoring.small_vocabulary(lm_scoring.read_vocabulary(lm_scoring.VOCABULARY))
+    texts = ["a short text", "", "the old mill by the river " * 90, "one more"]
+    subwords = lm_scoring.Subwords(vocabulary)
+    expected = np.concatenate([subwords[w] for text in texts for w in [*text.split(), "\n"]])
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    ids = lm_scoring.window_ids(lm_scoring.training_windows(docs, vocabulary).toPandas())
+    learnt = ids[:, 1:].ravel()
+    assert learnt[:len(expected)].tolist() == expected.tolist()
+    assert set(learnt[len(expected):]) <= {lm_scoring.END_ID} and len(learnt) - len(expected) < 64
+    assert ids[1:, 0].tolist() == ids[:-1, -1].tolist()
+
+
 def test_each_subword_is_scored_once_with_what_stands_before_it():
     random = np.random.default_rng(1)
     texts = [random.integers(0, attention.GRID ** 2, size) for size in (1, 16, 64, 65, 300)]
