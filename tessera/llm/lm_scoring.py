@@ -209,8 +209,10 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
         spelt = np.add.reduceat(
             score_texts(shared.value[1], [np.concatenate(words) for words in parts], END_ID),
             np.cumsum(length) - length)
-        mixed = np.log10(ATTENTION_SHARE * 10 ** np.maximum(spelt, -300)
-                         + (1 - ATTENTION_SHARE) * count / max(total, 1))
+        # In logarithms, because the probability of a long word is below any float.
+        with np.errstate(divide="ignore"):
+            counted = np.log((1 - ATTENTION_SHARE) * count / max(total, 1))
+        mixed = np.logaddexp(np.log(ATTENTION_SHARE) + spelt * np.log(10), counted) / np.log(10)
         of_text = lambda values: np.add.reduceat(values, np.cumsum(sizes) - sizes)
         return pd.DataFrame({
             "id": rows["id"].astype("Int64"), "held_out": rows["held_out"].astype(bool),

@@ -150,6 +150,14 @@ def test_scores_of_documents(documents, no_documents):
     assert lm_scoring.score_documents(no_documents, held_out).count() == 0
 
 
+def test_long_unseen_words_cost_all_their_subwords(spark):
+    rows = [(1, "the river runs past the old mill"), (2, "水车在河边转动" * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.id: r for r in lm_scoring.score_documents(docs, F.col("doc_id") == 2).collect()}
+    assert found[2].attention_score < -1000
+    assert abs(found[2].score - found[2].attention_score) < 10
+
+
 def test_training_windows_cover_every_subword_once(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "CUT_SIZE", 100)
     vocabulary = lm_scoring.small_vocabulary(lm_scoring.read_vocabulary(lm_scoring.VOCABULARY))
