@@ -1,20 +1,26 @@
 """Find licence notices with a positional index of rare words.
 
-A notice is a short template with a key phrase that must stand word for word.
-Document frequencies over the whole corpus tell which word of a key phrase is
-rarest.  Texts are only looked at where they have such a word: its place in the
-text and in the template give the place of the notice, where the key phrase is
-checked.  The score is the share of the template's words that stand in place.
+A notice is a template with a key phrase that must stand word for word.
+Document frequencies over the whole corpus tell which words of a key phrase are
+rarest.  Each place of such a word in a text, less its place in the template, is
+a possible start of the notice.  Where the rarest words agree on a start, the key
+phrase is checked.  The score is the share of the template's words that stand in
+place.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.words import plain_words
+from tessera.llm.license_texts import TEXTS
+from tessera.llm.words import NOT_A_WORD, plain_words
+
+#: So many of a key phrase's rarest words must agree on the start of a notice.
+RAREST = 3
 
 
 class Notice(NamedTuple):
@@ -46,11 +52,13 @@ OTHERS = [
            "mozilla public license version 2"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain",
            "unencumbered software released into the public domain"),
+    *[Notice(label, *(re.sub(NOT_A_WORD, " ", part.lower()).strip() for part in parts))
+      for label, *parts in TEXTS],
 ]
 
 
 def word_array(words: list[str]) -> Column:
-    return F.array(*map(F.lit, words))
+    return F.split(F.lit(" ".join(words)), " ")
 
 
 def document_frequencies(words: DataFrame, wanted: list[str]) -> dict[str, int]:
@@ -59,28 +67,47 @@ def document_frequencies(words: DataFrame, wanted: list[str]) -> dict[str, int]:
     return {row.word: row["count"] for row in found.groupBy("word").count().collect()}
 
 
-def index_entry(notice: Notice, uses: dict[str, int]) -> tuple[Column, str]:
-    """The notice with the place of its key phrase's rarest word, and that word."""
+def index_entry(notice: Notice, uses: dict[str, int]) -> tuple[Column, list[str]]:
+    """The notice with the places of its key phrase's rarest words, and those
+    words, the rarest first."""
     words, key = notice.text.split(), notice.key.split()
     key_at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-    _, rare, at = min((uses.get(word, 0), word, key_at + i) for i, word in enumerate(key))
+    rarest = sorted((uses[word], word, key_at + i) for i, word in enumerate(key))[:RAREST]
     return F.struct(
         F.lit(notice.label).alias("label"), F.lit(notice in COUNTED).alias("counted"),
-        F.lit(rare).alias("rare"), F.lit(at).alias("at"), F.lit(key_at).alias("key_at"),
-        word_array(key).alias("key"), word_array(words).alias("words")), rare
+        F.array(*[F.struct(F.lit(word).alias("word"), F.lit(at).alias("at"))
+                  for _, word, at in rarest]).alias("rarest"), F.lit(key_at).alias("key_at"),
+        word_array(key).alias("key"), word_array(words).alias("words")), [w for _, w, _ in rarest]
 
 
 def notices_in(words: Column, notices: list[Notice], uses: dict[str, int]) -> Column:
     """The notices in a word list: label, counted, start (of the key phrase)
     and share."""
-    entries, rare = zip(*(index_entry(notice, uses) for notice in notices))
-    rare = word_array(sorted(set(rare)))
-    places = F.when(F.arrays_overlap(words, rare), F.filter(
+    none = F.array().cast("array<struct<label:string,counted:boolean,start:bigint,share:double>>")
+    # A key phrase with a word that no text has stands nowhere.
+    notices = [notice for notice in notices if all(map(uses.get, notice.key.split()))]
+    if not notices:
+        return none
+    entries, rarest = zip(*(index_entry(notice, uses) for notice in notices))
+    first = word_array(sorted({found[0] for found in rarest}))
+    rare = word_array(sorted({word for found in rarest for word in found}))
+    places = F.when(F.arrays_overlap(words, first), F.filter(
         F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("i"))),
         lambda place: F.array_contains(rare, place["word"])))
-    candidates = F.flatten(F.transform(places, lambda place: F.transform(
-        F.filter(F.array(*entries), lambda entry: entry["rare"] == place["word"]),
-        lambda entry: F.struct(entry.alias("entry"), (place["i"] - entry["at"]).alias("start")))))
+
+    def agreed_starts(entry: Column, places: Column) -> Column:
+        def starts(rare: Column) -> Column:
+            return F.transform(F.filter(places, lambda place: place["word"] == rare["word"]),
+                               lambda place: place["i"] - rare["at"])
+
+        return F.aggregate(F.slice(entry["rarest"], 2, RAREST), starts(entry["rarest"][0]),
+                           lambda agreed, rare: F.array_intersect(agreed, starts(rare)))
+
+    # The outer array holds the places once for all entries.
+    candidates = F.flatten(F.flatten(F.transform(F.array(places), lambda places: F.transform(
+        F.array(*entries), lambda entry: F.transform(
+            agreed_starts(entry, places),
+            lambda start: F.struct(entry.alias("entry"), start.alias("start")))))))
     verified = F.filter(candidates, lambda c: F.when(
         c["start"] + c["entry"]["key_at"] >= 0,
         F.slice(words, c["start"] + c["entry"]["key_at"] + 1, F.size(c["entry"]["key"]))
@@ -91,7 +118,7 @@ def notices_in(words: Column, notices: list[Notice], uses: dict[str, int]) -> Co
         (F.size(F.filter(F.transform(c["entry"]["words"],
                                      lambda word, i: word == F.get(words, c["start"] + i)),
                          lambda same: same)) / F.size(c["entry"]["words"])).alias("share"))),
-        F.array().cast("array<struct<label:string,counted:boolean,start:bigint,share:double>>"))
+        none)
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -78,6 +78,24 @@ def test_license_notices(spark):
                      5: [("gpl-3", 0)], 6: []}
 
 
+def test_standard_license_texts_and_headers(spark):
+    gnu = ("under the terms of the GNU {} Public License as published by\n# the Free Software Foundation,"
+           " either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "mit": "Copyright 2020\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\n"
+               "of this software and associated documentation files (the \"Software\"), to deal",
+        "gpl-3": gnu.format("General", 3), "gpl-2": gnu.format("General", 2),
+        "lgpl-2.1": gnu.format("Lesser General", 2.1), "agpl-3": gnu.format("Affero General", 3),
+        "mpl-2": "subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+        "cc-by-sa": "under a Creative Commons Attribution-ShareAlike 4.0 International License",
+        "": "Permission is granted to any person; the Mozilla Foundation, v. 2.0, is free software",
+    }
+    found = license_scan.scan_licenses(spark.createDataFrame([*texts.items()], "doc_id string, text string"))
+    assert {r.id: {n.label for n in r.notices} for r in found.collect()} == {
+        label: {label} - {""} for label in texts}
+    assert not any(n.counted for r in found.collect() for n in r.notices)
+
+
 def test_protected_values_and_telling_terms(spark):
     # Made-up people and addresses.
     rows = [(i, f"note {i} Zorblax writes from jo@example.org on day {i}") for i in range(4)]
