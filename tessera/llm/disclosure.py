@@ -1,7 +1,7 @@
 """Sanitise texts by how much their terms disclose about protected values.
 
 Protected values are found by pattern: email and IP addresses, payment cards
-and phone numbers.  Words that stand near such a value can give it away too.
+and phone numbers.  Other words of the same texts can give a value away too.
 Over all documents, the operator estimates the information that a term carries
 about a value: log p(value | term) / p(value), as a share of the information of
 the value itself.  In documents that hold the value, a term that discloses more
@@ -28,7 +28,6 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 NOT_A_BYTE = r"(^|\.)0*([1-9][0-9]{3,}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])(\.|$)"
-NEAR = 40
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
@@ -89,24 +88,23 @@ def telling_terms(found: DataFrame, docs: DataFrame, text_col: str, threshold: f
     """Terms (value, term, removed) that disclose more than ``threshold`` of a
     value.  ``found`` holds text_key, text and spans."""
     texts = found.dropDuplicates(["text_key"])
-    near = texts.select("text_key", "text", F.explode("spans").alias("span")).select(
-        "text_key", F.col("span.value").alias("value"),
-        F.array_except(F.concat(
-            side_words(F.substring("text", F.greatest(F.col("span.start") - NEAR, F.lit(0)) + 1,
-                                   F.least(F.col("span.start"), F.lit(NEAR))), first=2),
-            side_words(F.substring("text", F.col("span.end") + 1, F.lit(NEAR)), first=1)),
-            plain_words(F.col("span.value"))).alias("terms"))
-    together = (near.select("text_key", "value", F.explode("terms").alias("term")).distinct()
+    values = texts.select("text_key", F.explode(F.array_distinct("spans.value")).alias("value"))
+    # No term stands beside a value in more texts than hold the value.
+    holders = write_and_reread(values.groupBy("value").agg(F.count("*").alias("holders"))
+                               .where(F.col("holders") >= support), "holders-of-values")
+    held = values.join(holders, "value").groupBy("text_key").agg(F.collect_list("value").alias("values"))
+    together = (texts.join(held, "text_key")
+                .select(F.array_distinct(plain_words(F.col("text"))).alias("words"),
+                        F.explode("values").alias("value"))
+                .select("value", F.explode(F.array_except("words", plain_words(F.col("value")))).alias("term"))
                 .groupBy("value", "term").agg(F.count("*").alias("both"))
                 .where(F.col("both") >= support))
-    together = write_and_reread(together, "terms-near-values")
-    words = docs.select(text_key(F.col(text_col)).alias("text_key"),
-                        F.explode(F.array_distinct(plain_words(F.col(text_col)))).alias("term"))
-    uses = (words.join(together.select("term").distinct(), "term").distinct()
-            .groupBy("term").agg(F.count("*").alias("texts")))
+    together = write_and_reread(together, "terms-beside-values")
+    words = (docs.select(text_key(F.col(text_col)).alias("text_key"), F.col(text_col).alias("text"))
+             .dropDuplicates(["text_key"])
+             .select(F.explode(F.array_distinct(plain_words(F.col("text")))).alias("term")))
+    uses = words.groupBy("term").agg(F.count("*").alias("texts"))
     total = docs.count()
-    holders = near.select("text_key", "value").distinct().groupBy("value").agg(
-        F.count("*").alias("holders"))
     surprise = -F.log2(F.col("holders") / F.lit(total))
     return (together.join(uses, "term").join(holders, "value")
             .withColumn("given", F.col("both") / F.col("texts"))
@@ -114,12 +112,6 @@ def telling_terms(found: DataFrame, docs: DataFrame, text_col: str, threshold: f
             .select("value", "term", (F.col("given") == 1).alias("removed")))
 
 
-def side_words(text: Column, first: int) -> Column:
-    """Words beside a value, without the one that the distance may cut."""
-    words = plain_words(text)
-    return F.slice(words, F.lit(first), F.greatest(F.size(words) - 1, F.lit(0)))
-
-
 def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: float = 0.9, support: int = 3) -> DataFrame:
     """id, text, spans and removed terms of every document.
@@ -141,9 +133,12 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     none = F.array().cast("array<string>")
     edge = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
     pattern = F.concat(F.lit(f"(?i)(?<!{edge})(?:"), F.array_join("terms", "|"), F.lit(f")(?!{edge})"))
+    # A term inside a protected value is replaced with the value.
+    outside = F.filter(located(F.col("text"), pattern, "term"), lambda term: ~F.exists(
+        "spans", lambda span: (term["start"] < span["end"]) & (span["start"] < term["end"])))
     return marked.join(by_text, "text_key", "left").select(
         "id", "text", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(
-            F.concat("spans", located(F.col("text"), pattern, "term"))).alias("spans"),
+            F.concat("spans", outside)).alias("spans"),
         F.coalesce("removed", none).alias("removed"))
 
 

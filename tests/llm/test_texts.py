@@ -110,6 +110,18 @@ def test_protected_values_and_telling_terms(spark):
         assert all(r.text[s.start:s.end] == s.value for s in r.spans)
 
 
+def test_telling_terms_come_from_whole_texts(spark):
+    # Made-up people and addresses.
+    far = " and so the long day went on by the river" * 5
+    rows = [(i, f"Zorblax {i}{far} jm@example.org or ann@sample.net{far} {i} Quibble") for i in range(4)]
+    rows += [(i, f"{i}{far}") for i in range(10, 60)]
+    found = {r.id: r for r in disclosure.find_disclosures(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    terms = {s.value for s in found[0].spans if s.kind == "term"}
+    assert {"Zorblax", "Quibble"} <= terms and not terms & {"river", "jm", "ann", "org", "net"}
+    assert not found[10].spans
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_shards_are_even_and_hold_every_row(spark, scratch, n_files):
     random.seed(3)
