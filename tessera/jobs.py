@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     cp = sub.add_parser("clean-publish", help="clean the raw exports and publish tables")
     cp.add_argument("--source", required=True, help="folder with the raw_* exports")
-    cp.add_argument("--format", choices=["parquet", "csv"], default="parquet")
+    cp.add_argument("--format", choices=["parquet", "csv", "csv-lines"], default="parquet",
+                    help="csv-lines: no field holds a line break, so large files are split")
     cp.add_argument("--namespace", default="retail")
     rp = sub.add_parser("reports", help="write every report from published tables")
     rp.add_argument("--namespace", default="retail")
@@ -70,8 +71,9 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "clean-publish":
-        read = publish.read_csv_exports if args.format == "csv" else publish.read_raw_exports
-        result = publish.retail_pipeline(read(spark, args.source), args.namespace,
+        raw = (publish.read_raw_exports(spark, args.source) if args.format == "parquet" else
+               publish.read_csv_exports(spark, args.source, line_breaks=args.format == "csv"))
+        result = publish.retail_pipeline(raw, args.namespace,
                                          run_folder(spark, "retail"))
         for name, rows in result.previews.items():
             print(name, *rows, sep="\n")

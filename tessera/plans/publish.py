@@ -69,11 +69,15 @@ def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
     return PublishResult(namespace, paths, counts, previews)
 
 
-def read_csv_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The three raw exports as ``raw_<table>.csv`` with a header line."""
+def read_csv_exports(spark: SparkSession, folder: str,
+                     line_breaks: bool = True) -> dict[str, DataFrame]:
+    """The three raw exports as ``raw_<table>.csv``, each a file or a folder of
+    part files, with header lines.  Files whose fields hold no line breaks can
+    be split between tasks."""
     schemas = {"customers": RAW_CUSTOMERS_SCHEMA, "products": RAW_PRODUCTS_SCHEMA,
                "orders": RAW_ORDERS_SCHEMA}
-    return {t: read_csv_exact(spark, f"{folder}/raw_{t}.csv", schemas[t]) for t in TABLES}
+    return {t: read_csv_exact(spark, f"{folder}/raw_{t}.csv", schemas[t], line_breaks=line_breaks)
+            for t in TABLES}
 
 
 def read_raw_exports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

@@ -20,12 +20,14 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
 
 
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType,
-                   line_end: str = "\n") -> DataFrame:
+                   line_end: str = "\n", line_breaks: bool = True) -> DataFrame:
     """CSV with a header line whose fields are kept character for character.
     Quoted fields may hold separators, line breaks and doubled quotes, so a
-    file is read by one task.  Columns bind by position; empty text is null."""
+    file is read by one task; large exports should come in several part files.
+    Without ``line_breaks`` in fields, Spark splits files between tasks.
+    Columns bind by position; empty text is null."""
     rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("multiLine", True).option("lineSep", line_end).option("escape", '"').csv(path))
+            .option("multiLine", line_breaks).option("lineSep", line_end).option("escape", '"').csv(path))
     return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
 
 

@@ -186,6 +186,17 @@ def test_csv_fields_are_kept_character_for_character(spark, scratch):
         (" a\t", 'b "c", \\"'), ("1\r\n2\r", "é\n"), (None, None), (None, "\\")]
 
 
+def test_csv_without_line_breaks_in_fields_is_split(spark, scratch):
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.write("x,y\n" + "".join(f'{i}," a ""{i}"", b"\n' for i in range(300_000)))
+    schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
+    whole = files.read_csv_exact(spark, path, schema)
+    split = files.read_csv_exact(spark, path, schema, line_breaks=False)
+    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert split.count() == 300_000 and split.exceptAll(whole).isEmpty()
+
+
 def test_reports_are_saved_and_agree(spark, data_root):
     found = {r.report_name: r.row_count for r in publish.retail_report_run(spark, f"{data_root}/odd").collect()}
     assert len(found) == 9 and found["record_counts"] == 3
