@@ -80,7 +80,7 @@ class LanguageModel:
             chosen = order[:size]
             shares, gained = self.mixture(likelihood[:, chosen], uses)
             if gained - value <= penalty * (size - len(best)):
-                break
+                continue
             best, share, value = chosen.tolist(), shares, gained
         first = int(np.argmax(share))
         return self.languages[best[first]], min(float(share[first]), 1.0), [

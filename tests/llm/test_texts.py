@@ -69,6 +69,21 @@ def test_languages_of_unseen_texts(spark, no_documents):
     assert language_id.drop_unknown_languages(no_documents).count() == 0
 
 
+def test_more_languages_are_tried_when_two_do_not_pay():
+    random.seed(4)
+    # Made-up languages; "mix" has words of all others beside many of its own.
+    letters = {"a": "abcde", "b": "fghij", "c": "klmno", "own": "pqrst"}
+
+    def text(*langs, words=150):
+        return " ".join("".join(random.choices(letters[x], k=6)) for x in langs for _ in range(words))
+
+    samples = {lang: text(lang, words=3000) for lang in "abc"}
+    samples["mix"] = text("a", "b", "c", *["own"] * 9, words=3000)
+    model = language_id.LanguageModel([*samples], np.stack(
+        [language_id.trigram_counts(sample) for sample in samples.values()], 1))
+    assert set(model.infer(text("a", "b", "c"))[2]) == {"a", "b", "c"}
+
+
 def test_license_notices(spark):
     rows = [(1, "Released under the MIT license. Under the MIT License"), (2, "MIT license, apache"),
             (3, "nc by cc by NC"), (4, None), (5, "GNU General Public License, version 3"), (6, "mit")]
