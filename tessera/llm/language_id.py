@@ -122,9 +122,14 @@ def is_held_out(id_col: str) -> Column:
 
 def drop_unknown_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            lang_col: str = "lang") -> DataFrame:
-    """The documents with a recognised language, with the columns they came with."""
-    model = learn_languages(docs.where(~is_held_out(id_col)).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    """The documents with a recognised language, with the columns they came with.
+
+    Languages are learnt from all labelled documents.  Without any, every text
+    with a letter stays.
+    """
+    model = learn_languages(docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    if not model.languages:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = predict_language(docs.sparkSession, model, F.col(text_col))
     return docs.where(found["language"] != UNKNOWN)
 

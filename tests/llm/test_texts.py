@@ -84,6 +84,16 @@ def test_more_languages_are_tried_when_two_do_not_pay():
     assert set(model.infer(text("a", "b", "c"))[2]) == {"a", "b", "c"}
 
 
+def test_texts_stay_when_few_or_none_are_labelled(documents):
+    def kept(docs):
+        return Counter(r.text for r in language_id.drop_unknown_languages(docs).collect())
+
+    expected = Counter(r.text for r in documents.collect() if any(map(str.isalpha, r.text or "")))
+    assert kept(documents.withColumn("lang", F.lit(None).cast("string"))) == expected
+    only_held_out = F.when(language_id.is_held_out("doc_id"), F.col("lang"))
+    assert kept(documents.withColumn("lang", only_held_out)) == expected
+
+
 def test_license_notices(spark):
     rows = [(1, "Released under the MIT license. Under the MIT License"), (2, "MIT license, apache"),
             (3, "nc by cc by NC"), (4, None), (5, "GNU General Public License, version 3"), (6, "mit")]
