@@ -20,11 +20,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tessera.llm.lexicon import Lexicon, write_lexicon
@@ -38,7 +39,10 @@ WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: one chunk into the next, so chunks are split into words one by one.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Chunks that a worker remembers with their ids.
-HELD_CHUNKS = 400_000
+HELD_CHUNKS = 200_000
+#: Text that is converted before its results leave the process.
+SLICE_BYTES = 4 << 20
+CONVERTED = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
 
 
 def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
@@ -72,6 +76,7 @@ class Encoder(dict):
         self._special = special_pattern(tokenizer)
         self._special_id = tokenizer.token_to_id
         self._lexicon = Lexicon(lexicon)
+        self._bytes = token_bytes(tokenizer)
 
     def __missing__(self, chunk: str) -> bytes:
         ids = b"".join(map(self.encode_word, WORD.findall(chunk)))
@@ -97,6 +102,11 @@ class Encoder(dict):
             found += map(self.__getitem__, CHUNK.findall(piece))
         return b"".join(found)
 
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text that each row of ids stands for."""
+        return pa.array([b"".join(map(self._bytes.__getitem__, row.values.tolist())).decode("utf-8", "replace")
+                         for row in rows], pa.string())
+
 
 @functools.lru_cache(maxsize=1)
 def worker_encoder(vocabulary: str, lexicon: str) -> Encoder:
@@ -104,6 +114,15 @@ def worker_encoder(vocabulary: str, lexicon: str) -> Encoder:
     return Encoder(vocabulary, lexicon)
 
 
+def small_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in slices of about SLICE_BYTES, longer ones alone."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    number = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def lists_of_ids(rows: list[bytes]) -> pa.Array:
     """An array of id lists from each row's 32-bit numbers."""
     ends = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
@@ -111,7 +130,7 @@ def lists_of_ids(rows: list[bytes]) -> pa.Array:
 
 
 class BpeCodec:
-    """Encodes and decodes columns with one vocabulary and one lexicon."""
+    """Converts columns of texts with one vocabulary and one lexicon."""
 
     def __init__(self, spark: SparkSession, vocabulary: str, words: list[str]):
         self._vocabulary = spark.sparkContext.broadcast(vocabulary)
@@ -122,30 +141,24 @@ class BpeCodec:
         write_lexicon(path, ids)
         spark.sparkContext.addFile(path)
 
-    def encode(self, text: Column) -> Column:
-        """Token ids of each text; a null text has none."""
+    def convert(self, text: Column) -> Column:
+        """The token ids of each text, and the text that these stand for,
+        special tokens included.  A null text has no ids.  Bytes that are no
+        valid UTF-8 become replacement characters.
+
+        One function does both, so a task needs one Python process, which gives
+        out its results in small pieces.
+        """
         vocabulary, name = self._vocabulary, self._name
 
-        def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = worker_encoder(vocabulary.value, SparkFiles.get(name))
             for texts in batches:
-                yield lists_of_ids([encoder.encode(text.as_py()) for text in texts])
-
-        return batch_udf(encode_batches, ArrayType(IntegerType()))(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text that token ids stand for, special tokens included.  Bytes
-        that are no valid UTF-8 become replacement characters."""
-        vocabulary = self._vocabulary
-
-        def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            pieces = token_bytes(Tokenizer.from_str(vocabulary.value))
-            for rows in batches:
-                yield pa.array([b"".join(map(pieces.__getitem__, row.values.tolist() if row.is_valid
-                                             else ())).decode("utf-8", "replace")
-                                for row in rows], pa.string())
+                for part in small_slices(texts):
+                    ids = lists_of_ids([encoder.encode(text.as_py()) for text in part])
+                    yield pa.StructArray.from_arrays([ids, encoder.decode(ids)], CONVERTED.names)
 
-        return batch_udf(decode_batches, StringType())(ids)
+        return batch_udf(convert_batches, CONVERTED)(text)
 
 
 def token_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
@@ -168,9 +181,8 @@ def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """id, token_ids and decoded text of every document.  Null and empty texts
     have no tokens and decode to an empty text."""
     codec = corpus_codec(docs, text_col, tokenizer_dir)
-    encoded = docs.select(F.col(id_col).alias("id"),
-                          codec.encode(F.col(text_col)).alias("token_ids"))
-    return encoded.select("id", "token_ids", codec.decode(F.col("token_ids")).alias("decoded"))
+    return docs.select(F.col(id_col).alias("id"), codec.convert(F.col(text_col)).alias("found")) \
+        .select("id", "found.*")
 
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     while state != (state := _summary(parents)):
         both = parents.unionByName(parents.select(
             F.col("parent").alias("node"), F.col("node").alias("parent")))
-        lowest = both.groupBy("node").agg(F.min("parent").alias("low")).select(
-            "node", F.least("node", "low").alias("low"))
+        # Joined from a table, a node with very many neighbours can be split.
+        lowest = write_and_reread(both.groupBy("node").agg(F.min("parent").alias("low")).select(
+            "node", F.least("node", "low").alias("low")), "lowest-neighbours")
         raised = both.where("parent > node").join(lowest, "node").select(
             F.col("parent").alias("node"), F.col("low").alias("parent"))
         lowest = raised.groupBy("node").agg(F.min("parent").alias("low"))

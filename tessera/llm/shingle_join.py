@@ -5,9 +5,10 @@
    hashes.  Of these, each class keeps its rarest ones, and only as many as it
    needs to meet every similar class in at least one.  Most texts have enough
    shingles of their own there and meet nobody.
-3. Classes that meet, directly or through others, form a candidate group.  The
-   texts of a group come together in one task, or in one task for every two
-   parts of a group that is too large for one.
+3. Classes that meet, directly or through others, form a candidate group, whose
+   texts come together in one task.  Groups that are too large for one task are
+   dealt by size, since similar sets are of similar size, and then into parts,
+   of which every two meet in a task.
 4. Inside a task, a search by number of occurrences finds similar sets: short
    inverted lists are merged, long ones are only probed for what the merge
    leaves, and sets that reach the required overlap are linked.  Linked sets
@@ -19,11 +20,8 @@
 from __future__ import annotations
 
 import hashlib
-import heapq
 import math
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +38,11 @@ from tessera.session import write_and_reread
 #: Words whose hash a worker remembers.
 HELD_WORDS = 500_000
 #: Shingles that the texts in one task may have together, by default.
-TASK_SHINGLES = 2_000_000
-#: What probing a long list costs against merging it, for a list of two.
-PROBE_COST = 0.01
+TASK_SHINGLES = 1_000_000
+#: Inverted lists with more members than this are probed and not merged.
+LONG_LIST = 1_000
+#: Lists that are probed before sets that cannot link any more are left out.
+PROBES = 8
 SIGNATURE = StructType([StructField("n", LongType()), StructField("digest", BinaryType()),
                         StructField("take", IntegerType()), StructField("low", ArrayType(IntegerType()))])
 
@@ -137,10 +137,11 @@ class InvertedLists:
     def __init__(self, sets: list[np.ndarray], numbers: list[int]):
         shingles = np.concatenate([sets[i] for i in numbers])
         order = np.argsort(shingles, kind="stable")
-        self.owners = np.repeat(numbers, [len(sets[i]) for i in numbers])[order]
+        self.owners = np.repeat(np.array(numbers, np.int32), [len(sets[i]) for i in numbers])[order]
         self.shingles, self.starts = np.unique(shingles[order], return_index=True)
         self.ends = np.append(self.starts[1:], len(order))
-        self.size = len(numbers)
+        self.sizes = np.array([*map(len, sets)])
+        self.held = len(numbers)
 
     def lengths(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which lists the shingles have, longest first, and their lengths."""
@@ -150,30 +151,29 @@ class InvertedLists:
         order = np.argsort(-length, kind="stable")
         return place[order], length[order]
 
-    def similar(self, sets: list[np.ndarray], query: int, percent: int) -> list[int]:
-        """The sets whose similarity to the query is at least ``percent``."""
-        n = len(sets[query])
-        least = least_overlap(n, percent)
-        place, length = self.lengths(sets[query])
+    def similar(self, shingles: np.ndarray, percent: int) -> list[int]:
+        """The sets whose similarity to ``shingles`` is at least ``percent``."""
+        least = least_overlap(len(shingles), percent)
+        place, length = self.lengths(shingles)
         if len(place) < least:
             return []
-        n_long = min(least - 1, int(least / (PROBE_COST * math.log2(length[0] + 1) + 1)))
-        lists = [self.owners[self.starts[i]:self.ends[i]].tolist() for i in place]
-        long, found = lists[:n_long], []
-        for number, uses in groupby(heapq.merge(*lists[n_long:])):
-            overlap = sum(1 for _ in uses)
-            if overlap < least - n_long:
-                continue
-            # Jaccard similarity p needs an overlap of p / (1 + p) of both sizes.
-            needed = -(-percent * (n + len(sets[number])) // (100 + percent))
-            for left, members in zip(range(n_long, 0, -1), long):
-                if overlap + left < needed:
-                    break
-                at = bisect_left(members, number)
-                overlap += at < len(members) and members[at] == number
-            if overlap >= needed:
-                found.append(number)
-        return found
+        lists = [self.owners[start:end] for start, end in
+                 zip(self.starts[place].tolist(), self.ends[place].tolist())]
+        # A similar set occurs in ``least`` lists, so in at least one that is merged.
+        n_long = min(least - 1, int((length > LONG_LIST).sum()))
+        # A stable sort merges the ascending lists.
+        merged = np.sort(np.concatenate(lists[n_long:]), kind="stable")
+        first = np.flatnonzero(np.append(True, merged[1:] != merged[:-1]))
+        number, overlap = merged[first], np.diff(np.append(first, len(merged)))
+        for start in range(0, n_long + PROBES, PROBES):
+            # Similarity p needs an overlap of p / (1 + p) of both sizes together.
+            needed = -(-percent * (len(shingles) + self.sizes[number]) // (100 + percent))
+            able = overlap + max(0, n_long - start) >= needed
+            number, overlap = number[able], overlap[able]
+            for members in lists[start:min(start + PROBES, n_long)]:
+                at = np.minimum(np.searchsorted(members, number), len(members) - 1)
+                overlap += members[at] == number
+        return number.tolist()
 
 
 def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -190,35 +190,45 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int,
         reached = [start] if (start := waiting.pop()) in left else []
         left.discard(start)
         while reached and left:
-            if len(left) < lists.size // 2:
+            if len(left) < lists.held // 2:
                 lists = InvertedLists(sets, sorted(left))
             query = reached.pop()
-            found = left.intersection(lists.similar(sets, query, percent))
+            found = left.intersection(lists.similar(sets[query], percent))
             left -= found
             reached += sorted(found, key=common.__getitem__)
             yield from ((query, other) for other in found)
 
 
-def find_links(docs: DataFrame, classes: DataFrame, percent: int, size: int, id_col: str, text_col: str,
-               task_shingles: int) -> DataFrame:
-    """Links (a, b) between similar classes, enough to connect them all."""
-    groups = candidate_groups(classes)
-    members = classes.select("class", "id", "text_key", "n").join(groups, F.col("class") == F.col("node"))
-    parts = members.groupBy("component").agg(
-        F.ceil(F.sum("n") / task_shingles).cast("int").alias("parts"))
+def deal_to_tasks(members: DataFrame, percent: int, task_shingles: int) -> DataFrame:
+    """Members of candidate groups with the tasks (component, range, pair) that
+    compare them.  Any two similar members have a task in common."""
+    # A little wider than similar sizes differ, so that rounding loses none.
+    size_range = F.floor(F.log("n") / math.log(101 / percent)).cast("int")
+    ranges = F.when(F.col("size") > task_shingles, F.array(size_range - 1, size_range)).otherwise(F.array(F.lit(0)))
+    totals = members.groupBy("component").agg(F.sum("n").alias("size"))
+    dealt = members.join(totals, "component").withColumn("range", F.explode(ranges))
+    parts = dealt.groupBy("component", "range").agg(F.ceil(F.sum("n") / task_shingles).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part"))
     pairs = F.when(F.col("parts") == 1, F.array(F.array(F.lit(0)))).otherwise(
         F.transform(others, lambda i: F.array(F.least(i, "part"), F.greatest(i, "part"))))
-    members = write_and_reread(
-        members.join(parts, "component").withColumn("part", part)
-        .select("class", "id", "text_key", "component", pairs.alias("pairs")), "similarity-candidates")
+    tasks = F.transform(pairs, lambda pair: F.struct("component", "range", pair.alias("pair")))
+    return (dealt.join(parts, ["component", "range"]).withColumn("part", part)
+            .groupBy("class", "id", "text_key").agg(F.flatten(F.collect_list(tasks)).alias("tasks")))
+
+
+def find_links(docs: DataFrame, classes: DataFrame, percent: int, size: int, id_col: str, text_col: str,
+               task_shingles: int) -> DataFrame:
+    """Links (a, b) between similar classes, enough to connect them all."""
+    members = classes.select("class", "id", "text_key", "n").join(
+        candidate_groups(classes), F.col("class") == F.col("node"))
+    members = write_and_reread(deal_to_tasks(members, percent, task_shingles), "similarity-candidates")
     texts = docs.select(F.col(id_col).alias("doc"), text_key(F.col(text_col)).alias("doc_key"),
                         F.col(text_col).alias("doc_text"))
     # A merge join at every size: its cost then follows the texts in proportion.
     tasks = (texts.join(members.hint("merge"), texts["doc"].eqNullSafe(members["id"])
                         & (texts["doc_key"] == members["text_key"]))
-             .select("component", F.explode("pairs").alias("pair"), "class", "doc_text"))
+             .select(F.explode("tasks").alias("task"), "class", "doc_text"))
 
     def link(table: pa.Table) -> pa.Table:
         names = table["class"].to_pylist()
@@ -226,7 +236,7 @@ def find_links(docs: DataFrame, classes: DataFrame, percent: int, size: int, id_
         links = [(names[a], names[b]) for a, b in spanning_links(sets, percent)]
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*links) if links else ((), ()))], ["a", "b"])
 
-    return tasks.groupBy("component", "pair").applyInArrow(link, "a long, b long")
+    return tasks.groupBy("task").applyInArrow(link, "a long, b long")
 
 
 def find_similar_texts(docs: DataFrame, percent: int = 85, size: int = 4, id_col: str = "doc_id",
