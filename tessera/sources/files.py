@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.csv_records import csv_records
+
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
                    header: bool = True) -> DataFrame:
@@ -22,12 +24,17 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType,
 def read_csv_exact(spark: SparkSession, path: str, schema: StructType,
                    line_end: str = "\n", line_breaks: bool = True) -> DataFrame:
     """CSV with a header line whose fields are kept character for character.
-    Quoted fields may hold separators, line breaks and doubled quotes, so a
-    file is read by one task; large exports should come in several part files.
-    Without ``line_breaks`` in fields, Spark splits files between tasks.
+    Quoted fields may hold separators, line breaks and doubled quotes; fields
+    with a quote in them must be quoted.  Large files are read by many tasks.
+    Without ``line_breaks`` in fields, lines need not be put together first.
     Columns bind by position; empty text is null."""
-    rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-            .option("multiLine", line_breaks).option("lineSep", line_end).option("escape", '"').csv(path))
+    if line_breaks:
+        records = csv_records(spark, path, line_end)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        rows = records.select(F.from_csv("record", columns, {"escape": '"'}).alias("row")).select("row.*")
+    else:
+        rows = (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+                .option("lineSep", line_end).option("escape", '"').csv(path))
     return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in rows.columns])
 
 

@@ -1,6 +1,7 @@
 """Publishing tables, registering folders and reading them back."""
 
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -193,7 +194,7 @@ def test_csv_without_line_breaks_in_fields_is_split(spark, scratch):
     schema = StructType([StructField("a", StringType()), StructField("b", StringType())])
     whole = files.read_csv_exact(spark, path, schema)
     split = files.read_csv_exact(spark, path, schema, line_breaks=False)
-    assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+    assert min(whole.rdd.getNumPartitions(), split.rdd.getNumPartitions()) > 1
     assert split.count() == 300_000 and split.exceptAll(whole).isEmpty()
 
 
@@ -205,3 +206,25 @@ def test_reports_are_saved_and_agree(spark, data_root):
     for report, column in (("monthly_revenue", "order_count"), ("status_breakdown", "order_count"),
                            ("revenue_by_country", "total_orders")):
         assert spark.table(f"retail.{report}").agg({column: "sum"}).first()[0] == counts["orders"]
+
+
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, scratch):
+    random.seed(8)
+    # Made-up fields: line breaks, doubled quotes, separators, and one that fills several splits.
+    parts = ['a', 'é', ',', '""', '\n', '\n\n', ' ', '"",""', '\r']
+    fields = ["".join(random.choices(parts, k=random.randrange(1, 9))) for _ in range(3000)]
+    fields[700] = "long\n" * 2000
+    rows = [(str(i), field.replace('""', '"')) for i, field in enumerate(fields)]
+    path = os.path.join(scratch, "quoted.csv")
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        file.write("id,text\n" + "".join(f'{i},"{field}"\n' for i, field in enumerate(fields)))
+    schema = StructType([StructField("id", StringType()), StructField("text", StringType())])
+    for size in ("1000", "4099", "100m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            df = files.read_csv_exact(spark, path, schema)
+            found = sorted(map(tuple, df.collect()), key=lambda row: int(row[0]))
+            assert (df.rdd.getNumPartitions() > 4) == (size != "100m")
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert found == rows
