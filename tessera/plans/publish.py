@@ -23,6 +23,7 @@ from tessera.sources.catalog import (ensure_namespace, preview_table, publish_ta
                                      row_count, write_version)
 from tessera.sources.files import read_csv_exact
 from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA, RAW_ORDERS_SCHEMA, RAW_PRODUCTS_SCHEMA
+from tessera.sources.versions import current_version, publish_version, read_version, records
 
 TABLES = ["customers", "products", "orders"]
 
@@ -69,6 +70,25 @@ def retail_pipeline(raw: dict[str, DataFrame], namespace: str, location: str,
     return PublishResult(namespace, paths, counts, previews)
 
 
+def publish_retail_version(raw: dict[str, DataFrame], location: str) -> int:
+    """Clean one export and publish its three tables as one version, orders
+    checked against that version's own customers and products."""
+    return publish_version(raw["orders"].sparkSession, location, {
+        "customers": lambda done: clean_customers(raw["customers"]),
+        "products": lambda done: clean_products(raw["products"]),
+        "orders": lambda done: clean_orders(raw["orders"], done["customers"], done["products"])})
+
+
+def version_counts(spark: SparkSession, location: str) -> DataFrame:
+    """Rows of every table in every version, and which version is current."""
+    current = current_version(spark, location)
+    versions = sorted(row.version for row in records(spark, location).select("version").distinct().collect())
+    return union_all(*[
+        _count(table, name, "row_count").select(
+            F.lit(version).alias("version"), "table_name", "row_count", F.lit(version == current).alias("is_current"))
+        for version in versions for name, table in read_version(spark, location, version).items()])
+
+
 def read_csv_exports(spark: SparkSession, folder: str,
                      line_breaks: bool = True) -> dict[str, DataFrame]:
     """The three raw exports as ``raw_<table>.csv``, each a file or a folder of

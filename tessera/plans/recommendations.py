@@ -18,6 +18,8 @@ SPLIT_AT = 1_704_067_200
 CAUTION = 5
 #: Items are ranked in blocks of offsets that agree to about so fine a part.
 RANK_STEPS = 1_000
+#: The lowest and the highest rating.
+SCALE = (1.0, 5.0)
 
 
 def _offset(value: F.Column) -> F.Column:
@@ -26,7 +28,7 @@ def _offset(value: F.Column) -> F.Column:
 
 def learn_offsets(past: DataFrame) -> tuple[DataFrame, DataFrame, float]:
     """(item_id, item_offset), (user_id, user_offset) and the mean rating."""
-    mean = past.agg(F.avg("rating")).first()[0] or 0.0
+    mean = past.agg(F.avg("rating")).first()[0] or sum(SCALE) / 2
     items = write_and_reread(past.groupBy("item_id").agg(
         _offset(F.col("rating") - mean).alias("item_offset")), "item-offsets")
     users = past.join(items, "item_id").groupBy("user_id").agg(
@@ -35,11 +37,12 @@ def learn_offsets(past: DataFrame) -> tuple[DataFrame, DataFrame, float]:
 
 
 def predicted(pairs: DataFrame, items: DataFrame, users: DataFrame, mean: float) -> DataFrame:
-    """``pairs`` with an estimate; an unknown user or item counts as average."""
+    """``pairs`` with an estimate on the rating scale; an unknown user or item
+    counts as average."""
     estimate = (F.lit(mean) + F.coalesce("item_offset", F.lit(0.0))
                 + F.coalesce("user_offset", F.lit(0.0)))
     return (pairs.join(items, "item_id", "left").join(users, "user_id", "left")
-            .withColumn("predicted", estimate).drop("item_offset", "user_offset"))
+            .withColumn("predicted", F.greatest(F.lit(SCALE[0]), F.least(F.lit(SCALE[1]), estimate))).drop("item_offset", "user_offset"))
 
 
 def ranked_items(items: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tessera.operators import similarity as S
 from tessera.session import run_folder
 from tessera.sources.files import read_delimited
 from tessera.sources.tables import RATINGS_SCHEMA, TITLES_SCHEMA, load
+from tessera.sources.versions import publish_version, read_version
 
 # The item whose neighbours the similarity run lists, and the thresholds
 # (both strict) that make a pair strong.
@@ -73,22 +74,22 @@ def item_rating_counts_named(spark: SparkSession, folder: str) -> DataFrame:
 def similarity_run(ratings_df: DataFrame, titles_df: DataFrame, item_id: int, out_dir: str,
                    min_score: float = MIN_SCORE, min_support: int = MIN_SUPPORT,
                    k: int = 10) -> DataFrame:
-    """Whole similarity job: score every co-rated pair and save them under
-    ``out_dir/pairs`` (``out_dir`` must be a new folder), save the strong pairs of
-    ``item_id`` under ``out_dir/item=<id>``, and return its k best partners
-    with their titles (similar_item_id, title, score, strength).
-
-    The saved pairs are read back for the one-item filter, so the filter is
-    pushed into the Parquet scan instead of re-running the pairing.
+    """Whole similarity job: score every co-rated pair, save them as table
+    ``pairs`` and the strong pairs of ``item_id`` as table ``item=<id>``, and
+    return its k best partners with their titles (similar_item_id, title,
+    score, strength).
+
+    A rerun replaces both tables together: they are the current version at
+    ``out_dir`` (see ``tessera.sources.versions``).  The saved pairs are read
+    back for the one-item filter, so the filter is pushed into the Parquet scan
+    instead of re-running the pairing.
     """
     spark = ratings_df.sparkSession
-    pairs_path = f"{out_dir}/pairs"
-    S.item_cosine(ratings_df).write.mode("errorifexists").parquet(pairs_path)
-    saved = spark.read.parquet(pairs_path)
-    kept = S.similar_items(saved, item_id, min_score, min_support, k=None)
-    item_path = f"{out_dir}/item={item_id}"
-    kept.write.mode("errorifexists").parquet(item_path)
-    best = R.top_k(spark.read.parquet(item_path),
+    item = f"item={item_id}"
+    publish_version(spark, out_dir, {
+        "pairs": lambda done: S.item_cosine(ratings_df),
+        item: lambda done: S.similar_items(done["pairs"], item_id, min_score, min_support, k=None)})
+    best = R.top_k(read_version(spark, out_dir)[item],
                    [F.col("score").desc(), F.col("similar_item_id")], k)
     named = _named(best, titles_df)
     return named.select("similar_item_id", "title", "score", "strength") \

@@ -57,18 +57,40 @@ def accepted_posts(posts: DataFrame) -> DataFrame:
     repeat.  The message must be a JSON string (numbers, arrays, objects and
     null are rejected rather than coerced to text).
     """
-    one = F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v struct<message:variant>")
-    all_values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")),
-                             "array<struct<message:variant>>")
-    parsed = posts.select("post_id", "client_id", "received_at", event_type().alias("type"),
-                          one["v"]["message"].alias("_message"), F.size(all_values).alias("_values"))
-    accepted = parsed.where(F.col("type").isNotNull() & (F.col("_values") == 1)
-                            & (F.schema_of_variant("_message") == "STRING"))
-    return accepted.select(
+    return _with_message(posts).where(IS_ACCEPTED).select(
         "post_id", "client_id", "type",
         F.variant_get("_message", "$", "string").alias("message"), "received_at")
 
 
+#: Only what RFC 8259 calls JSON: no single quotes and no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+IS_ACCEPTED = "coalesce(type IS NOT NULL AND _values = 1 AND schema_of_variant(_message) = 'STRING', false)"
+
+
+def _with_message(posts: DataFrame) -> DataFrame:
+    """Posts with their type, the number of objects in the body and the message."""
+    one = F.from_json(F.concat(F.lit('{"v":'), "body", F.lit("}")), "v struct<message:variant>", STRICT_JSON)
+    all_values = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<message:variant>>", STRICT_JSON)
+    return posts.withColumns({"type": event_type(), "_message": one["v"]["message"], "_values": F.size(all_values)})
+
+
+def rejected_posts(posts: DataFrame) -> DataFrame:
+    """The posts that ``accepted_posts`` leaves out, unchanged, with the first
+    reason that applies: unknown route, invalid JSON, no message, or message
+    not text.  Works on a batch or a streaming DataFrame."""
+    # One JSON value fits into a list in an object and into a list in a list;
+    # text that closes one of them early breaks the other.
+    listed = F.from_json(F.concat(F.lit('{"v":['), "body", F.lit("]}")), "v array<string>", STRICT_JSON)["v"]
+    nested = F.from_json(F.concat(F.lit("[["), "body", F.lit("]]")), "array<array<string>>", STRICT_JSON)
+    is_json = (F.size(listed) == 1) & (F.size(nested) == 1) & (F.size(nested[0]) == 1)
+    keys = F.map_keys(F.from_json("body", "map<string,string>", STRICT_JSON))
+    reason = (F.when(F.col("type").isNull(), "unknown route")
+              .when(~F.coalesce(is_json, F.lit(False)), "invalid JSON")
+              .when(~F.coalesce(F.array_contains(keys, "message"), F.lit(False)), "no message")
+              .otherwise("message not text"))
+    return _with_message(posts).where(f"NOT {IS_ACCEPTED}").select(*posts.columns, reason.alias("reason"))
+
+
 def log_lines(events: DataFrame) -> DataFrame:
     """``[HH:mm:ss] <TYPE> EVENT: <message>`` per accepted event."""
     # The clock time comes from the timestamp's own fields, so no session
@@ -188,6 +210,14 @@ def write_event_log_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/rows").select("post_id", "log_line")
 
 
+def rejected_posts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that the intake turns away, with the reason."""
+    base = run_folder(spark, "rejected_posts")
+    run_to_end(rejected_posts(read_posts_stream(spark, folder)).writeStream.format("parquet")
+               .option("path", f"{base}/posts").outputMode("append"), f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/posts")
+
+
 def unique_event_posts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Each post id once, from the deduplicating stream."""
     base = run_folder(spark, "unique_posts")

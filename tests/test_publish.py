@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tessera.operators import partitions as X
 from tessera.plans import publish
 from tessera.plans.retail import raw_customers
-from tessera.sources import catalog, files
+from tessera.sources import catalog, files, versions
 from tessera.sources.tables import RAW_CUSTOMERS_SCHEMA
 from tests.duckdb_check import data_dir
 
@@ -159,16 +159,18 @@ def test_jobs_read_text_files_and_run_twice(spark, scratch):
         f.write("1|Één\n2|Zwölf\n".encode("iso-8859-1"))
     jobs.main(["similarity", "--source", scratch, "--format", "text",
                "--out", os.path.join(scratch, "sim")])
-    pair = spark.read.parquet(os.path.join(scratch, "sim", "pairs")).first()
+    pair = versions.read_version(spark, os.path.join(scratch, "sim"))["pairs"].first()
     assert (pair.item1, pair.item2, pair.num_pairs) == (1, 2, 60)
 
 
 def test_jobs_similarity_and_events_commands(spark, scratch):
     from tessera import jobs
     folder = data_dir("sf0.001")
-    jobs.main(["similarity", "--source", folder, "--item", "1",
-               "--out", os.path.join(scratch, "sim")])
-    assert spark.read.parquet(os.path.join(scratch, "sim", "pairs")).count() > 0
+    for item in ("1", "2"):
+        # A rerun replaces the output of the run before.
+        jobs.main(["similarity", "--source", folder, "--item", item, "--out", os.path.join(scratch, "sim")])
+    saved = versions.read_version(spark, os.path.join(scratch, "sim"))
+    assert [*saved] == ["pairs", "item=2"] and saved["pairs"].count() > 0
     jobs.main(["events", "--source", folder, "--out", os.path.join(scratch, "events")])
     first = spark.read.parquet(os.path.join(scratch, "events")).count()
     # A second run finds no new files and adds nothing.
@@ -228,3 +230,42 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, scratc
         finally:
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert found == rows
+
+
+def test_versions_switch_whole_and_can_go_back(spark, scratch):
+    where = os.path.join(scratch, "shop")
+    with pytest.raises(ValueError):
+        versions.read_version(spark, where)
+    assert versions.current_version(spark, where) is None
+
+    def publish_range(n, last=lambda done: done["a"].selectExpr("id + 1 AS id")):
+        return versions.publish_version(spark, where, {"a": lambda done: spark.range(n), "b": last})
+
+    def counts(version=None):
+        return [t.count() for t in versions.read_version(spark, where, version).values()]
+
+    assert (publish_range(3), publish_range(5)) == (1, 2)
+    stop = F.raise_error(F.lit("stop")).cast("long").alias("id")
+    with pytest.raises(Exception):
+        publish_range(9, lambda done: done["a"].select(stop))
+    assert counts() == [5, 5] and counts(1) == [3, 3]
+    versions.make_current(spark, where, 1)
+    assert versions.current_version(spark, where) == 1 and counts() == [3, 3]
+    assert publish_range(7) == 3 and counts() == [7, 7] and counts(2) == [5, 5]
+    with pytest.raises(ValueError):
+        versions.make_current(spark, where, 8)
+
+
+def test_a_version_holds_orders_of_its_own_customers(spark, scratch):
+    raw = publish.read_raw_exports(spark, data_dir("odd"))
+    few = raw | {"customers": raw["customers"].where("customer_id < '5'")}
+    for export in (few, raw):
+        publish.publish_retail_version(export, scratch)
+    for version in (1, 2):
+        tables = versions.read_version(spark, scratch, version)
+        known = tables["customers"].select(F.col("customer_id").cast("string"))
+        assert tables["orders"].join(known, "customer_id", "left_anti").count() == 0 < tables["orders"].count()
+    found = {(r.version, r.table_name): (r.row_count, r.is_current)
+             for r in publish.version_counts(spark, scratch).collect()}
+    assert len(found) == 6 and all(current == (version == 2) for (version, _), (_, current) in found.items())
+    assert found[1, "customers"][0] < found[2, "customers"][0]

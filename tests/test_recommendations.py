@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tessera.plans import recommendations
+from tests.duckdb_check import data_dir
 
 
 def test_recommended_items_are_the_best_unrated_ones(spark):
@@ -26,4 +29,13 @@ def test_unknown_users_and_items_get_the_mean(spark):
     asked = spark.createDataFrame([(9, 9)], "user_id long, item_id long")
     assert recommendations.predicted(asked, *recommendations.learn_offsets(past)).first().predicted == 3.0
     none = recommendations.learn_offsets(past.limit(0))
-    assert recommendations.predicted(asked, *none).first().predicted == 0.0
+    assert recommendations.predicted(asked, *none).first().predicted == 3.0
+
+
+def test_estimates_are_on_the_scale_and_better_than_the_mean(spark):
+    folder = data_dir("sf0.01")
+    found = recommendations.predict_ratings(spark, folder).toPandas()
+    past = spark.read.parquet(f"{folder}/ratings.parquet").where(f"rated_at < {recommendations.SPLIT_AT}")
+    mean = past.agg(F.avg("rating")).first()[0]
+    assert found["predicted"].between(1, 5).all()
+    assert ((found["predicted"] - found["rating"]) ** 2).mean() <= 0.95 ** 2 * ((mean - found["rating"]) ** 2).mean()

@@ -78,13 +78,24 @@ def test_body_validation(spark):
         (9, "/event/order", None), (10, "/event/order", '["message"]'),
         (11, "/event/order", ' { "message" : "caf\\u00e9 \\"q\\"" } '),
         (12, "/event/order", '{"message":"a"} more'), (13, "/event/order", '{"message":"a"}{"b":1}'),
-        (14, "/event/order", '{"message":"a"}]'), (15, "/event/order", '{"x":1,"x":2,"message":"b"}')],
+        (14, "/event/order", '{"message":"a"}]'), (15, "/event/order", '{"x":1,"x":2,"message":"b"}'),
+        (16, "/event/order", "{'message':'x'}"), (17, "/event/order", '{"a":NaN,"message":"x"}'),
+        (18, "/event/order", '{"a":Infinity,"message":"x"}'), (19, "/event/order", '{"message":"a",}'),
+        (20, "/event/order", '{"x":1,"x":2}'), (21, "/event/order", '{"message":{"a":1,"a":2}}'),
+        (22, "/event/order", '{"Message":"a"}'), (23, "/event/order", ""), (24, "/event/order", "null"),
+        (25, "/event/order", '1],"w":[2'), (26, "/event/order", '1]] '), (27, "/event/order", '"message"')],
         "post_id long, route string, body string").withColumns(
         {"received_at": F.lit("2024-01-01 10:11:12").cast("timestamp_ntz"),
          "client_id": F.lit(None).cast("string")})
     got = {r.post_id: (r.type, r.message) for r in E.ingest_events(posts).collect()}
     assert got == {1: ("order", "a"), 2: ("navigation", ""), 11: ("order", 'café "q"'),
                    15: ("order", "b")}
+    reasons = {"unknown route": {7, 8}, "invalid JSON": {6, 9, 12, 13, 14, 16, 17, 18, 19, 23, 25, 26},
+               "no message": {3, 10, 20, 22, 24, 27}, "message not text": {4, 5, 21}}
+    rejected = E.rejected_posts(posts)
+    assert rejected.columns == [*posts.columns, "reason"]
+    assert {r.post_id: r.reason for r in rejected.collect()} == {
+        post: reason for reason, ids in reasons.items() for post in ids}
     line = E.log_lines(E.ingest_events(posts)).where("post_id = 1").collect()[0].log_line
     assert line == "[10:11:12] ORDER EVENT: a"
 
