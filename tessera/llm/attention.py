@@ -1,163 +1,152 @@
 """A small causal self-attention language model in numpy.
 
-One attention layer reads windows of subword ids.  The next subword is
-predicted in two steps, its row and then its column in a square grid, so a
-position costs two short softmaxes instead of one over the vocabulary.
+One attention layer reads windows of subword ids.  Each place weighs the places
+before it and expects what followed them to follow again; what is left of its
+weight goes to how often subwords follow one another in the corpus.  The next
+subword is thus drawn from a mixture of distributions, and all its
+probabilities add up to one.  (Merity et al., Pointer Sentinel Mixture Models.)
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+IDS = 1024
 WINDOW = 64
 #: Ids that a window shares with the one before it.
 LOOK_BACK = 16
-GRID = 32
-WIDTH = 2 * GRID
-#: Width of queries, keys and values.
+#: Width of queries and keys.
 HEAD = 16
-CELLS = 2 * GRID ** 3 + GRID ** 2
-SIZES = {"token": (GRID * GRID, WIDTH), "place": (WINDOW, WIDTH), "look": (WIDTH, 3 * HEAD),
-         "found": (HEAD, WIDTH), "next": (WIDTH, 2 * GRID), "row_bias": (GRID,),
-         "column_bias": (GRID, GRID)}
-FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+#: A place looks only at places before it.
+FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32))
+ONES = np.ones((WINDOW, 1), np.float32)
 
 
-def pair_counts(windows: np.ndarray) -> np.ndarray:
-    """How often each row, and each column, follows each subword, and how often
-    each subword occurs, in one array."""
-    before, after = windows[:, :-1].ravel(), windows[:, 1:].ravel()
-    half = GRID ** 3
-    cells = (before * GRID + after // GRID, half + before * GRID + after % GRID, 2 * half + after)
-    return np.bincount(np.concatenate(cells), minlength=CELLS)
+def pair_counts(ids: np.ndarray) -> np.ndarray:
+    """How often each id follows each other one, as a flat table."""
+    return np.bincount(ids[:-1].astype(np.int32) * IDS + ids[1:], minlength=IDS * IDS)
 
 
 def new_model(counts: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
-    """Weights that predict each subword from the one before it, by ``counts``
-    of such pairs.  Training adds what attention finds further back."""
+    """The weights before training.  ``follow`` holds the shares of pairs by
+    ``counts`` and stays as it is; the other weights are trained.  At first,
+    places attract each other where they hold equal subwords."""
     random = np.random.default_rng(seed)
-    model = {name: (random.standard_normal(size) * 0.02).astype(np.float32)
-             for name, size in SIZES.items()}
-    grid = counts[2 * GRID ** 3:].reshape(GRID, GRID) + 0.1
-    model["row_bias"] = np.log(grid.sum(1) / grid.sum()).astype(np.float32)
-    model["column_bias"] = np.log(grid / grid.sum(1, keepdims=True)).astype(np.float32)
-    follow = counts[:2 * GRID ** 3].reshape(2, GRID * GRID, GRID)
-    small = np.float32(0.1)  # keeps the logits in the straight part of tanh
-    for part, axis in ((0, 1), (1, 0)):
-        usual = grid.sum(axis) / grid.sum()
-        share = (follow[part] + 5 * usual) / (follow[part].sum(1, keepdims=True) + 5)
-        place = slice(part * GRID, (part + 1) * GRID)
-        model["token"][:, place] = small * np.log(share / usual)
-        model["next"][place, place] += np.eye(GRID, dtype=np.float32) / small
-    return model
-
-
-def softmax(x: np.ndarray) -> np.ndarray:
-    """Shares along the last axis.  A bound, in place of a search for each
-    maximum, keeps every power finite; sums are taken as matrix products."""
-    x = np.exp(np.minimum(x, 80))
-    x /= x @ np.ones((x.shape[-1], 1), np.float32) + np.float32(1e-30)
-    return x
-
-
-def forward(model: dict, inputs: np.ndarray, targets: np.ndarray, skip: int = 0) -> tuple:
-    """Probabilities of the targets' rows and columns, and what training needs.
-    The first ``skip`` inputs are only looked back at; they have no targets."""
-    n = inputs.shape[1]
-    seen = (model["token"] @ model["look"])[inputs] + model["place"][:n] @ model["look"]
-    q, k, v = seen[:, skip:, :HEAD], seen[..., HEAD:2 * HEAD], seen[..., 2 * HEAD:]
-    weights = softmax(q @ k.transpose(0, 2, 1) * np.float32(HEAD ** -0.5) + FUTURE[skip:n, :n])
-    found = weights @ v
-    h = np.tanh(model["token"][inputs[:, skip:]] + model["place"][skip:n] + found @ model["found"])
-    logits, row = h @ model["next"], targets // GRID
-    rows = softmax(logits[..., :GRID] + model["row_bias"])
-    columns = softmax(logits[..., GRID:] + model["column_bias"][row])
-    return rows, columns, (q, k, v, weights, found, h, row)
-
-
-def log10_probabilities(model: dict, inputs: np.ndarray, targets: np.ndarray,
-                        skip: int = 0) -> np.ndarray:
-    """The log10 probability of each target after the inputs up to its place."""
-    rows, columns, _ = forward(model, inputs, targets, skip)
-    chosen = (np.take_along_axis(rows, (targets // GRID)[..., None], -1)
-              * np.take_along_axis(columns, (targets % GRID)[..., None], -1))
-    return np.log10(np.maximum(chosen[..., 0], 1e-30))
-
-
-def gradients(model: dict, inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy over a batch of full windows."""
-    rows, columns, (q, k, v, weights, found, h, row) = forward(model, inputs, targets)
-    for part, index in ((rows, row), (columns, targets % GRID)):
-        np.put_along_axis(part, index[..., None],
-                          np.take_along_axis(part, index[..., None], -1) - 1, -1)
-        part /= np.float32(targets.size)
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    logits = np.concatenate([rows, columns], -1)
-    out = {"next": flat(h).T @ flat(logits), "row_bias": flat(rows).sum(0),
-           "column_bias": sums_by(row, columns, GRID)}
-    d = logits @ model["next"].T * (1 - h * h)
-    out["found"] = flat(found).T @ flat(d)
-    dv = d @ model["found"].T
-    dw = dv @ v.transpose(0, 2, 1)
-    dw = weights * (dw - (dw * weights).sum(-1, keepdims=True)) * np.float32(HEAD ** -0.5)
-    seen = np.concatenate([dw @ k, dw.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ dv], -1)
-    x = model["token"][inputs] + model["place"][:inputs.shape[1]]
-    out["look"] = flat(x).T @ flat(seen)
-    d += seen @ model["look"].T
-    out["place"] = np.zeros_like(model["place"])
-    out["place"][:inputs.shape[1]] = d.sum(0)
-    out["token"] = sums_by(inputs, d, GRID * GRID)
+    counts = counts.reshape(IDS, IDS).astype(np.float64)
+    usual = (counts.sum(0) + 0.1) / (counts.sum() + 0.1 * IDS)
+    follow = (counts + 5 * usual) / (counts.sum(1, keepdims=True) + 5)
+    own, before = (random.standard_normal((2, IDS, HEAD)) * 0.4).astype(np.float32)
+    return {"follow": follow.astype(np.float32), "own": np.hstack([own, own]),
+            "before": np.hstack([before, before]), "rest": np.full((IDS, 1), 5, np.float32),
+            "place": np.zeros((WINDOW, WINDOW), np.float32)}
+
+
+def attend(model: dict, windows: np.ndarray, skip: int = 0) -> tuple:
+    """Weights, not yet divided by their sum, of every place but the first
+    ``skip`` for each place before it and for the corpus, with queries and keys.
+    ``windows`` holds WINDOW + 1 ids a row; the last one is only predicted."""
+    inputs = windows[:, :-1]
+    earlier = np.concatenate([inputs[:, :1], inputs[:, :-1]], 1)
+    seen = model["own"][inputs] + model["before"][earlier]
+    q, k = seen[:, skip:, :HEAD], seen[..., HEAD:]
+    weights = q @ k.transpose(0, 2, 1)
+    weights += (model["place"] + FUTURE)[skip:]
+    np.minimum(weights, 60, out=weights)
+    np.exp(weights, out=weights)
+    rest = np.exp(np.minimum(model["rest"][inputs[:, skip:], 0], 60))
+    return weights, rest, q, k, earlier
+
+
+def probabilities(model: dict, windows: np.ndarray, kind: np.ndarray, follow_kind: np.ndarray,
+                  skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each id after the first ``skip`` + 1 of a window, and
+    that of meeting any id there for which ``kind`` is 1.  ``follow_kind`` is
+    the share of such ids after each id in the corpus."""
+    weights, rest, *_ = attend(model, windows, skip)
+    inputs, targets = windows[:, skip:-1], windows[:, 1:]
+    of_kind = kind[targets][..., None]
+    sums = weights @ np.concatenate([np.broadcast_to(ONES, of_kind.shape), of_kind], -1)
+    total = sums[..., 0] + rest
+    any_of_kind = (sums[..., 1] + rest * follow_kind[inputs]) / total
+    weights *= targets[:, skip:, None] == targets[:, None]
+    found = (weights @ ONES)[..., 0]
+    return (found + rest * model["follow"][inputs, targets[:, skip:]]) / total, any_of_kind
+
+
+def gradients(model: dict, windows: np.ndarray) -> dict[str, np.ndarray]:
+    """Gradients of the mean cross-entropy over a batch of windows."""
+    weights, rest, q, k, earlier = attend(model, windows)
+    inputs, targets = windows[:, :-1], windows[:, 1:]
+    right = weights * (targets[..., None] == targets[:, None])
+    right_rest = rest * model["follow"][inputs, targets]
+    # Each weight moves from its share before the target is known to its share after.
+    after = 1 / ((right @ ONES)[..., 0] + right_rest)
+    total = 1 / ((weights @ ONES)[..., 0] + rest)
+    size = np.float32(1 / targets.size)
+    weights *= (total * size)[..., None]
+    right *= (after * size)[..., None]
+    weights -= right
+    d_seen = np.concatenate([weights @ k, weights.transpose(0, 2, 1) @ q], -1)
+    d_rest = (rest * total - right_rest * after) * size
+    return {"own": sums_by(inputs, d_seen), "before": sums_by(earlier, d_seen),
+            "rest": np.bincount(inputs.ravel(), d_rest.ravel(), IDS)[:, None].astype(d_rest.dtype),
+            "place": weights.sum(0)}
+
+
+def sums_by(index: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the vectors that share an id, for each id."""
+    index = index.ravel()
+    order = np.argsort(index, kind="stable")
+    starts = np.flatnonzero(np.diff(index[order], prepend=-1))
+    out = np.zeros((IDS, values.shape[-1]), values.dtype)
+    out[index[order[starts]]] = np.add.reduceat(
+        values.reshape(-1, values.shape[-1])[order], starts)
     return out
 
 
-def sums_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The sum of the vectors that share an index, for each index below ``size``."""
-    order = np.argsort(index, axis=None, kind="stable")
-    found, starts = np.unique(index.ravel()[order], return_index=True)
-    out = np.zeros((size, values.shape[-1]), np.float32)
-    out[found] = np.add.reduceat(values.reshape(-1, values.shape[-1])[order], starts)
-    return out
+class Trainer:
+    """Trains a copy of a model by Adam, batch by batch."""
 
+    def __init__(self, model: dict, rate: float = 0.01):
+        self.model = {name: value.copy() for name, value in model.items()}
+        self.rate, self.steps, self.moments = rate, 0, {}
 
-def train(model: dict, windows: np.ndarray, batch: int = 16, rate: float = 4e-3) -> dict:
-    """One pass of Adam over ``windows`` (rows of WINDOW + 1 ids)."""
-    model = {name: value.copy() for name, value in model.items()}
-    first = {name: np.zeros_like(value) for name, value in model.items()}
-    second = {name: np.zeros_like(value) for name, value in model.items()}
-    for step, start in enumerate(range(0, len(windows), batch), 1):
-        part = windows[start:start + batch]
-        for name, slope in gradients(model, part[:, :-1], part[:, 1:]).items():
-            first[name] += 0.1 * (slope - first[name])
-            second[name] += 0.01 * (slope * slope - second[name])
-            model[name] -= rate * (first[name] / (1 - 0.9 ** step)) / (
-                np.sqrt(second[name] / (1 - 0.99 ** step)) + 1e-8)
-    return model
+    def learn(self, windows: np.ndarray, batch: int = 128) -> None:
+        for start in range(0, len(windows), batch):
+            self.steps += 1
+            for name, slope in gradients(self.model, windows[start:start + batch]).items():
+                first, second = self.moments.setdefault(name, (np.zeros_like(slope), np.zeros_like(slope)))
+                first += 0.1 * (slope - first)
+                second += 0.01 * (slope * slope - second)
+                self.model[name] -= self.rate / (1 - 0.9 ** self.steps) * first / (
+                    np.sqrt(second / (1 - 0.99 ** self.steps)) + 1e-8)
 
 
-def score_texts(model: dict, texts: list[np.ndarray], start: int, batch: int = 64) -> np.ndarray:
-    """The log10 probability of each id of all texts, one text after another.
+def score_ids(model: dict, ids: np.ndarray, end: int, kind: np.ndarray,
+              batch: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """``probabilities`` of each id of several texts, each closed by ``end``.
 
     Windows overlap by LOOK_BACK ids.  A window scores only ids that no earlier
-    one has scored, and sees those that it shares with the one before it.
+    one has scored, and sees those that it shares with the one before it.  The
+    first window of a text starts with the end of the text before it.
     """
-    windows, place = [], 0
-    for ids in texts:
-        padded = np.concatenate([[start], ids])
-        for at in range(0, max(len(ids) - LOOK_BACK, 1), WINDOW - LOOK_BACK):
-            windows.append((padded[at:at + WINDOW + 1], LOOK_BACK if at else 0, place + at))
-        place += len(ids)
-    scores = np.zeros(place)
-    for skip in (0, LOOK_BACK):
-        alike = sorted((w for w in windows if w[1] == skip), key=lambda w: len(w[0]))
-        for first in range(0, len(alike), batch):
-            part = alike[first:first + batch]
-            sizes = np.array([len(window) for window, _, _ in part])
-            ids = np.zeros((len(part), sizes[-1]), np.int64)
-            for i, (window, _, _) in enumerate(part):
-                ids[i, :len(window)] = window
-            logs = log10_probabilities(model, ids[:, :-1], ids[:, 1 + skip:], skip)
-            offset = np.arange(skip, sizes[-1] - 1)
-            real = offset < sizes[:, None] - 1
-            places = np.array([at for _, _, at in part])[:, None] + offset
-            scores[places[real]] = logs[real]
-    return scores
+    ends = np.flatnonzero(ids == end) + 1
+    first = np.concatenate([[0], ends[:-1]])
+    step = WINDOW - LOOK_BACK
+    number = np.maximum(-(-(ends - first - LOOK_BACK) // step), 1)
+    nth = np.arange(number.sum()) - np.repeat(np.cumsum(number) - number, number)
+    at, close = np.repeat(first, number) + nth * step, np.repeat(ends, number)
+    stream = np.concatenate([[end], ids, np.full(WINDOW, end)]).astype(ids.dtype)
+    found = np.ones((2, len(ids)), np.float32)
+    follow_kind = model["follow"] @ kind
+    for skip, alike in ((0, nth == 0), (LOOK_BACK, nth > 0)):
+        places, limit = at[alike], close[alike]
+        for start in range(0, len(places), batch):
+            part = places[start:start + batch, None]
+            scores = probabilities(model, stream[part + np.arange(WINDOW + 1)], kind,
+                                   follow_kind, skip)
+            where = part + np.arange(skip, WINDOW)
+            real = where < limit[start:start + batch, None]
+            for out, values in zip(found, scores):
+                out[where[real]] = values[real]
+    return found[0], found[1]

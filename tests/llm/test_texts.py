@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,6 +15,8 @@ from tokenizers import Tokenizer
 from tessera.llm import (attention, bpe_codec, disclosure, language_id, license_scan, lm_scoring,
                          resharding, token_counts)
 from tessera.llm.lexicon import Lexicon, write_lexicon
+from tessera.llm.subwords import Subwords
+from tessera.llm.vocabulary import read_vocabulary
 
 
 def library(name):
@@ -170,23 +173,61 @@ def test_flow_moves_the_fewest_bytes():
     assert [sum(n for _, s, n in flow if s == shard) for shard in range(3)] == room
 
 
-def test_gradients_match_differences():
-    random_ids = np.random.default_rng(0)
-    counts = random_ids.integers(1, 50, attention.CELLS).astype(float)
-    model = {k: v.astype(np.float64) for k, v in attention.new_model(counts).items()}
-    inputs, targets = random_ids.integers(0, 1024, (2, 2, 64))
-    slopes = attention.gradients(model, inputs, targets)
+@pytest.fixture(scope="module")
+def subwords():
+    return Subwords(read_vocabulary(lm_scoring.VOCABULARY), attention.IDS)
 
-    def loss():
-        return -attention.log10_probabilities(model, inputs, targets).mean() * math.log(10)
 
-    for name, slope in slopes.items():
+@pytest.fixture(scope="module")
+def model():
+    ids = np.random.default_rng(3).integers(0, 40, 20_000) ** 2 % attention.IDS
+    return attention.new_model(attention.pair_counts(ids))
+
+
+def score_windows(model, windows, kind=None):
+    kind = np.zeros(attention.IDS, np.float32) if kind is None else kind
+    return attention.probabilities(model, windows, kind, model["follow"] @ kind)
+
+
+def test_gradients_match_differences(model):
+    model = {k: v.astype(np.float64) for k, v in model.items()}
+    windows = np.random.default_rng(0).integers(0, 30, (2, 65)) ** 2 % attention.IDS
+    for name, slope in attention.gradients(model, windows).items():
         place = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        losses = []
+        for step in (1e-5, -2e-5):
+            model[name][place] += step
+            losses.append(-np.log(score_windows(model, windows)[0]).mean())
+        assert (losses[0] - losses[1]) / 2e-5 == pytest.approx(slope[place], rel=1e-3)
         model[name][place] += 1e-5
-        high = loss()
-        model[name][place] -= 2e-5
-        assert (high - loss()) / 2e-5 == pytest.approx(slope[place], rel=1e-3)
-        model[name][place] += 1e-5
+
+
+def test_probabilities_of_all_next_subwords_add_up_to_one(model, subwords):
+    before = np.random.default_rng(2).integers(0, 30, 64) ** 2 % attention.IDS
+    windows = np.column_stack([np.tile(before, (attention.IDS, 1)), np.arange(attention.IDS)])
+    found, starts = (part[:, -1] for part in score_windows(model, windows, subwords.starts))
+    assert found.sum() == pytest.approx(1, abs=1e-4)
+    assert starts == pytest.approx(found[subwords.starts > 0].sum(), abs=1e-4)
+
+
+def test_words_of_a_given_length_have_no_more_than_all_probability(model, subwords):
+    """Every word of one byte, alone in a text, is possible beside longer ones."""
+    words = [bytes([b]) for b in range(33, 128)]
+    found = lm_scoring.word_scores(model, subwords, [[word] for word in words])
+    assert len(found) == 2 * len(words) and 0 < np.exp(found[::2]).sum() <= 1
+
+
+def test_subwords_spell_their_texts(subwords):
+    spelt = {i: bytes([i]) for i in range(256)} | {subwords.end: b"\n"}
+    spelt |= {int(i): pair.to_bytes(2, "big") for pair, i in enumerate(subwords.ids) if i >= 0}
+    random.seed(4)
+    texts = [[], [b"a"], ["straße".encode(), b"the", b"\x00\xff"]] + [
+        [bytes(random.choices(range(33, 256), k=random.randrange(1, 9))) for _ in range(n)]
+        for n in range(50)]
+    ids = subwords.cut(texts)
+    assert b"".join(spelt[i] for i in ids) == b"".join(
+        b"".join(b" " + word for word in words) + b"\n" for words in texts)
+    assert (subwords.starts[ids] > 0).sum() == sum(len(words) + 1 for words in texts)
 
 
 def test_scores_of_documents(documents, no_documents):
@@ -213,32 +254,37 @@ def test_long_unseen_words_cost_all_their_subwords(spark):
     assert abs(found[2].score - found[2].attention_score) < 10
 
 
-def test_training_windows_cover_every_subword_once(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "CUT_SIZE", 100)
-    vocabulary = lm_scoring.small_vocabulary(lm_scoring.read_vocabulary(lm_scoring.VOCABULARY))
-    texts = ["a short text", "", "the old mill by the river " * 90, "one more"]
-    subwords = lm_scoring.Subwords(vocabulary)
-    expected = np.concatenate([subwords[w] for text in texts for w in [*text.split(), "\n"]])
-    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
-    ids = lm_scoring.window_ids(lm_scoring.training_windows(docs, vocabulary).toPandas())
+def test_training_windows_cover_every_subword_once(subwords, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SLICE_BYTES", 100)
+    texts = [b"a short text", b"", b"the old mill by the river " * 90, b"one more"]
+    expected = subwords.cut([text.split() for text in texts])
+    batches = [pa.record_batch({"text": part}) for part in (texts[:2], texts[2:])]
+    ids = np.concatenate(list(lm_scoring.training_windows(batches, subwords)))
     learnt = ids[:, 1:].ravel()
     assert learnt[:len(expected)].tolist() == expected.tolist()
-    assert set(learnt[len(expected):]) <= {lm_scoring.END_ID} and len(learnt) - len(expected) < 64
+    assert set(learnt[len(expected):]) <= {subwords.end} and len(learnt) - len(expected) < 64
     assert ids[1:, 0].tolist() == ids[:-1, -1].tolist()
 
 
-def test_each_subword_is_scored_once_with_what_stands_before_it():
-    random = np.random.default_rng(1)
-    texts = [random.integers(0, attention.GRID ** 2, size) for size in (1, 16, 64, 65, 300)]
-    model = attention.new_model(attention.pair_counts(random.integers(0, 1024, (50, 65))))
-    found = attention.score_texts(model, texts, 5)
-    place = 0
+def test_each_subword_is_scored_once_with_what_stands_before_it(model, subwords):
+    numbers, end = np.random.default_rng(1), subwords.end
+    texts = [np.append(numbers.integers(0, 99, size), end) for size in (0, 1, 15, 63, 64, 300)]
+    found, _ = attention.score_ids(model, np.concatenate(texts), end, subwords.starts)
+    expected, step = [], attention.WINDOW - attention.LOOK_BACK
     for ids in texts:
-        padded = np.concatenate([[5], ids])
+        padded = np.concatenate([[end], ids, np.zeros(attention.WINDOW, int)])
         for i in range(len(ids)):
-            step = attention.WINDOW - attention.LOOK_BACK
             at = 0 if i < attention.WINDOW else (i - attention.LOOK_BACK) // step * step
-            alone = attention.log10_probabilities(model, padded[None, at:i + 1], padded[None, at + 1:i + 2])
-            assert abs(alone[0, -1] - found[place + i]) < 1e-3
-        place += len(ids)
-    assert place == len(found)
+            window = padded[None, at:at + attention.WINDOW + 1]
+            expected.append(score_windows(model, window)[0][0, i - at])
+    assert found == pytest.approx(np.array(expected), rel=1e-3)
+
+
+def test_training_makes_repeated_texts_likelier(model, subwords):
+    ids = subwords.cut([b"the miller counts his sacks of flour".split()] * 200)
+    windows = np.lib.stride_tricks.sliding_window_view(ids, 65)[::64]
+    trainer = attention.Trainer(model)
+    before = np.log(score_windows(model, windows)[0]).mean()
+    for _ in range(20):
+        trainer.learn(windows)
+    assert np.log(score_windows(trainer.model, windows)[0]).mean() > before + 0.1
