@@ -73,24 +73,41 @@ def probabilities(model: dict, windows: np.ndarray, kind: np.ndarray, follow_kin
     return (found + rest * model["follow"][inputs, targets[:, skip:]]) / total, any_of_kind
 
 
-def gradients(model: dict, windows: np.ndarray) -> dict[str, np.ndarray]:
-    """Gradients of the mean cross-entropy over a batch of windows."""
-    weights, rest, q, k, earlier = attend(model, windows)
+def weights_of_equals(weights: np.ndarray,
+                      targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where what followed a place equals the target: the flat positions of
+    these few weights, their sum for each target, and the weights."""
+    at = np.flatnonzero(targets[..., None] == targets[:, None])
+    equal = weights.ravel()[at]
+    sums = np.bincount(at // WINDOW, equal, targets.size).reshape(targets.shape)
+    return at, sums.astype(weights.dtype), equal
+
+
+def gradients(model: dict, windows: np.ndarray, part: int = 16) -> dict[str, np.ndarray]:
+    """Gradients of the mean cross-entropy over a batch of windows.  Attention
+    runs on a few windows at a time, whose weights fit a processor's cache."""
     inputs, targets = windows[:, :-1], windows[:, 1:]
-    right = weights * (targets[..., None] == targets[:, None])
-    right_rest = rest * model["follow"][inputs, targets]
-    # Each weight moves from its share before the target is known to its share after.
-    after = 1 / ((right @ ONES)[..., 0] + right_rest)
-    total = 1 / ((weights @ ONES)[..., 0] + rest)
-    size = np.float32(1 / targets.size)
-    weights *= (total * size)[..., None]
-    right *= (after * size)[..., None]
-    weights -= right
-    d_seen = np.concatenate([weights @ k, weights.transpose(0, 2, 1) @ q], -1)
-    d_rest = (rest * total - right_rest * after) * size
+    earlier = np.concatenate([inputs[:, :1], inputs[:, :-1]], 1)
+    kind, size = model["own"].dtype, 1 / targets.size
+    d_seen, d_rest = np.empty((*inputs.shape, 2 * HEAD), kind), np.empty(inputs.shape, kind)
+    d_place = np.zeros((WINDOW, WINDOW), kind)
+    for start in range(0, len(windows), part):
+        now = slice(start, start + part)
+        weights, rest, q, k, _ = attend(model, windows[now])
+        right_rest = rest * model["follow"][inputs[now], targets[now]]
+        at, found, equal = weights_of_equals(weights, targets[now])
+        # Each weight moves from its share before the target is known to its share after.
+        total = (size / ((weights @ ONES)[..., 0] + rest)).astype(kind)
+        after = (size / (found + right_rest)).astype(kind)
+        weights *= total[..., None]
+        weights.ravel()[at] -= equal * after.ravel()[at // WINDOW]
+        np.matmul(weights, k, out=d_seen[now, :, :HEAD])
+        np.matmul(weights.transpose(0, 2, 1), q, out=d_seen[now, :, HEAD:])
+        d_rest[now] = rest * total - right_rest * after
+        d_place += weights.sum(0)
     return {"own": sums_by(inputs, d_seen), "before": sums_by(earlier, d_seen),
-            "rest": np.bincount(inputs.ravel(), d_rest.ravel(), IDS)[:, None].astype(d_rest.dtype),
-            "place": weights.sum(0)}
+            "rest": np.bincount(inputs.ravel(), d_rest.ravel(), IDS)[:, None].astype(kind),
+            "place": d_place}
 
 
 def sums_by(index: np.ndarray, values: np.ndarray) -> np.ndarray:

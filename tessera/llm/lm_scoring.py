@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -238,7 +239,8 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id",
     def score_rows(rows: pa.RecordBatch, texts: list[list[bytes]], subwords: Subwords,
                    uses: dict[bytes, int]) -> pa.RecordBatch:
         sizes = np.array([len(words) + 1 for words in texts])
-        count = np.array([uses[word] for words in texts for word in (*words, END)])
+        count = np.fromiter(map(uses.__getitem__, chain.from_iterable(
+            (*words, END) for words in texts)), np.int64, sizes.sum())
         spelt = word_scores(shared.value, subwords, texts)
         # In logarithms, because the probability of a long word is below any float.
         with np.errstate(divide="ignore"):
