@@ -28,15 +28,31 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 NOT_A_BYTE = r"(^|\.)0*([1-9][0-9]{3,}|[3-9][0-9]{2}|2[6-9][0-9]|25[6-9])(\.|$)"
+#: Matches that are handled together; see ``blocks``.
+BLOCK = 256
 SPANS = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
 
+def blocks(items: Column) -> Column:
+    """An array in parts of BLOCK elements.  Steps that extend an array copy it,
+    so they run inside parts; a text full of matches then takes linear time."""
+    def cut(held: Column) -> Column:
+        last = F.greatest(F.ceil(F.size(held) / F.lit(BLOCK)).cast("int"), F.lit(1)) - 1
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(held, i * BLOCK + 1, F.lit(BLOCK)))
+
+    # Bound by an outer step, so that the array is made once and not for each part.
+    return F.transform(F.array(items), cut)[0]
+
+
 def located(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of a pattern as structs (kind, start, end, value), counted
     in characters: the pieces between matches give their places."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     pieces = F.split(text, pattern, -1)
-    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(SPANS).alias("spans"))
+    pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("piece"),
+                         matches.alias("value"))
+    pairs = F.transform(pairs, lambda p: F.struct(p["piece"].alias("piece"), p["value"].alias("value")))
+    no_spans = F.array().cast(SPANS)
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["piece"])
@@ -45,11 +61,14 @@ def located(text: Column, pattern: Column, kind: str) -> Column:
                         pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.arrays_zip(F.slice(pieces, F.lit(1), F.size(matches)).alias("piece"),
-                         matches.alias("value"))
-    pairs = F.transform(pairs, lambda p: F.struct(p["piece"].alias("piece"), p["value"].alias("value")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, begin, add, lambda s: s["spans"])) \
-        .otherwise(F.array().cast(SPANS))
+    def add_block(state: Column, block: Column) -> Column:
+        found = F.aggregate(block, F.struct(state["at"].alias("at"), no_spans.alias("spans")), add)
+        return F.transform(F.array(found), lambda f: F.struct(
+            f["at"].alias("at"), F.concat(state["parts"], F.array(f["spans"])).alias("parts")))[0]
+
+    begin = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    return F.when(F.size(matches) > 0, F.aggregate(
+        blocks(pairs), begin, add_block, lambda state: F.flatten(state["parts"]))).otherwise(no_spans)
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -104,7 +123,7 @@ def telling_terms(found: DataFrame, docs: DataFrame, text_col: str, threshold: f
              .dropDuplicates(["text_key"])
              .select(F.explode(F.array_distinct(plain_words(F.col("text")))).alias("term")))
     uses = words.groupBy("term").agg(F.count("*").alias("texts"))
-    total = docs.count()
+    total = docs.select(text_key(F.col(text_col))).distinct().count()
     surprise = -F.log2(F.col("holders") / F.lit(total))
     return (together.join(uses, "term").join(holders, "value")
             .withColumn("given", F.col("both") / F.col("texts"))
@@ -145,21 +164,39 @@ def find_disclosures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def sanitized(text: Column, spans: Column, removed: Column) -> Column:
     """The text with each span generalised to its kind, or removed.  Of spans
     that overlap, the one that ends last is replaced."""
-    begin = F.struct(text.alias("text"), F.char_length(text).cast("long").alias("free"))
-
-    def replace(state: Column, span: Column) -> Column:
-        gone = (span["kind"] == "term") & F.array_contains(removed, F.lower(span["value"]))
-        label = F.when(gone, "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        changed = F.concat(F.substring(state["text"], F.lit(1), span["start"].cast("int")), label,
-                           F.substring(state["text"], span["end"].cast("int") + 1,
-                                       F.char_length(state["text"])))
-        return F.when(span["end"] <= state["free"], F.struct(
-            changed.alias("text"), span["start"].alias("free"))).otherwise(state)
+    no_parts = F.array().cast("array<string>")
+
+    def replace(part: Column, base: Column):
+        """Keep what stands between a span and the one after it, then its label."""
+        def step(state: Column, span: Column) -> Column:
+            gone = (span["kind"] == "term") & F.array_contains(removed, F.lower(span["value"]))
+            label = F.when(gone, "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+            behind = F.substring(part, (span["end"] - base).cast("int") + 1,
+                                 (state["free"] - span["end"]).cast("int"))
+            return F.when(span["end"] <= state["free"], F.struct(
+                span["start"].alias("free"),
+                F.concat(state["parts"], F.array(behind, label)).alias("parts"))).otherwise(state)
+        return step
+
+    def replace_block(state: Column, block: Column) -> Column:
+        # Places are counted from the start of a text, so a block first cuts out its own part.
+        base = F.array_min(F.transform(block, lambda span: span["start"]))
+        own = F.struct(base.alias("base"), F.substring(
+            text, base.cast("int") + 1, (state["free"] - base).cast("int")).alias("part"))
+        found = F.transform(F.array(own), lambda o: F.aggregate(
+            block, F.struct(state["free"].alias("free"), no_parts.alias("parts")),
+            replace(o["part"], o["base"])))
+        return F.transform(found, lambda f: F.struct(
+            f["free"].alias("free"), F.concat(state["parts"], F.array(f["parts"])).alias("parts")))[0]
 
     last_first = F.sort_array(F.transform(spans, lambda s: F.struct(
         s["end"].alias("end"), s["start"].alias("start"), s["kind"].alias("kind"),
         s["value"].alias("value"))), asc=False)
-    return F.aggregate(last_first, begin, replace, lambda state: state["text"])
+    begin = F.struct(F.char_length(text).cast("long").alias("free"),
+                     F.array().cast("array<array<string>>").alias("parts"))
+    return F.when(F.size(spans) > 0, F.aggregate(blocks(last_first), begin, replace_block, lambda state: F.concat(
+        F.substring(text, F.lit(1), state["free"].cast("int")),
+        F.array_join(F.reverse(F.flatten(state["parts"])), "")))).otherwise(text)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

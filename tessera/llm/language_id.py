@@ -125,13 +125,15 @@ def drop_unknown_languages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """The documents with a recognised language, with the columns they came with.
 
     Languages are learnt from all labelled documents.  Without any, every text
-    with a letter stays.
+    with a letter stays.  Only null texts and texts without a letter score 0;
+    ``und`` as a label in the table is learnt like any language, and its texts
+    stay.
     """
     model = learn_languages(docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
     if not model.languages:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
     found = predict_language(docs.sparkSession, model, F.col(text_col))
-    return docs.where(found["language"] != UNKNOWN)
+    return docs.where(found["score"] > 0)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -150,6 +151,40 @@ def test_telling_terms_come_from_whole_texts(spark):
     assert not found[10].spans
 
 
+def test_texts_full_of_addresses_are_sanitised_in_linear_time(spark):
+    # Made-up addresses.
+    pieces = ["", *(f"é{'x' * (i % 7)} " for i in range(60_000)), " end"]
+    long = "".join(p + f"a{i}@b.org" for i, p in enumerate(pieces[:-1])) + pieces[-1]
+    rows = [(1, long), (2, "a@b.org"), (3, "none"), (4, "")]
+    marked = spark.createDataFrame(rows, "id long, text string").select(
+        "id", "text", disclosure.protected_values(F.col("text")).alias("spans"))
+    started = time.monotonic()
+    found = {r.id: r for r in marked.select("*", disclosure.sanitized(
+        F.col("text"), F.col("spans"), F.array().cast("array<string>")).alias("clean")).collect()}
+    assert time.monotonic() - started < 200
+    email = re.compile(disclosure.PATTERNS["email"].replace(r"\G|", ""))
+    for i, text in rows:
+        assert [(s.start, s.end) for s in found[i].spans] == [m.span() for m in email.finditer(text)]
+        assert found[i].clean == email.sub("[email]", text)
+
+
+def test_of_overlapping_spans_the_last_one_is_replaced(spark):
+    spans = "array(named_struct('kind','ip','start',2L,'end',5L,'value','cde')," \
+            "named_struct('kind','term','start',4L,'end',7L,'value','efg')," \
+            "named_struct('kind','phone','start',0L,'end',4L,'value','abcd'))"
+    row = spark.range(1).select(disclosure.sanitized(
+        F.lit("abcdefgh"), F.expr(spans), F.array(F.lit("efg"))).alias("clean")).first()
+    assert row.clean == "[phone]h"
+
+
+def test_texts_labelled_undetermined_stay(spark):
+    rows = [(i, "der alte fluss fließt vorbei", "und") for i in range(5)] + [
+        (9, "the old river runs past", "en"), (10, "12 !?", "und"), (11, None, "und")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in language_id.drop_unknown_languages(docs).collect()}
+    assert kept == {*range(5), 9}
+
+
 @pytest.mark.parametrize("n_files", [1, 7])
 def test_shards_are_even_and_hold_every_row(spark, scratch, n_files):
     random.seed(3)
