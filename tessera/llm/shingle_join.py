@@ -41,10 +41,14 @@ HELD_WORDS = 500_000
 TASK_SHINGLES = 1_000_000
 #: Inverted lists with more members than this are probed and not merged.
 LONG_LIST = 1_000
+#: Bits of a shingle's hash that tell it apart in the whole corpus.  With 32,
+#: different shingles of a few million texts would often look shared, and texts
+#: that have nothing in common would form one huge candidate group.
+KEY_BITS = 48
 #: Lists that are probed before sets that cannot link any more are left out.
 PROBES = 8
 SIGNATURE = StructType([StructField("n", LongType()), StructField("digest", BinaryType()),
-                        StructField("take", IntegerType()), StructField("low", ArrayType(IntegerType()))])
+                        StructField("take", IntegerType()), StructField("low", ArrayType(LongType()))])
 
 
 class WordHashes(dict):
@@ -105,9 +109,9 @@ def signatures(docs: DataFrame, percent: int, size: int, id_col: str, text_col:
         for texts in batches:
             rows = [signature(shingle_set(text.as_py(), size), percent) for text in texts.cast(pa.binary())]
             sizes, digests, takes, lows = zip(*rows) if rows else ((), (), (), ())
-            low = np.concatenate([np.zeros(0, np.uint64), *lows]) >> np.uint64(32)
+            low = np.concatenate([np.zeros(0, np.uint64), *lows]) >> np.uint64(64 - KEY_BITS)
             lists = pa.ListArray.from_arrays(np.cumsum([0, *map(len, lows)], dtype=np.int32),
-                                             low.astype(np.uint32).view(np.int32))
+                                             low.astype(np.int64))
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                                               pa.array(takes, pa.int32()), lists], SIGNATURE.names)
 

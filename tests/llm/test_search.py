@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.llm import lexical_search, shingle_join, target_sampling
 from tessera.llm.words import split_words
@@ -113,6 +114,13 @@ def test_similar_sets_share_one_of_their_low_shingles():
             assert set(sorted(low, key=order.get)[:take]) & set(sorted(other_low, key=order.get)[:other_take])
 
 
+def test_different_shingles_of_many_texts_keep_different_keys(spark):
+    numbers = F.sequence(F.col("id") * 20_000, F.col("id") * 20_000 + 19_999)
+    docs = spark.range(40).select("id", F.array_join(numbers.cast("array<string>"), " ").alias("text"))
+    keys = shingle_join.signatures(docs, 85, 4, "id", "text").select(F.explode("low").alias("key"))
+    assert keys.agg(F.count("key") - F.count_distinct("key")).first()[0] == 0
+
+
 def test_crcs_of_all_runs_of_words():
     texts = [b"", b"a", "Über den Fluß, the old mill 12".encode(), b"x" * 5000 + b" y " + b"z" * 300]
     for text in texts:
