@@ -35,11 +35,13 @@ from tessera.llm.vocabulary import (HELD_LENGTH, LETTERS, SPACE, read_vocabulary
 
 VOCABULARY = "byte_bpe_50k.json"
 WORD = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: Most chunks are one word of Latin letters, which this tells sooner than WORD.
+ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: White space and what follows it up to the next.  A word never goes on from
 #: one chunk into the next, so chunks are split into words one by one.
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Chunks that a worker remembers with their ids.
-HELD_CHUNKS = 200_000
+HELD_CHUNKS = 400_000
 #: Text that is converted before its results leave the process.
 SLICE_BYTES = 4 << 20
 CONVERTED = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
@@ -57,7 +59,7 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
         for batch in batches:
             uses: Counter = Counter()
             for piece, count in zip(batch["piece"], batch["count"]):
-                for word in WORD.findall(" " + piece):
+                for word in [" " + piece] if ONE_WORD(piece) else WORD.findall(" " + piece):
                     uses[word] += count
             yield pd.DataFrame(uses.items(), columns=["word", "uses"])
 
@@ -66,6 +68,28 @@ def frequent_words(docs: DataFrame, text_col: str, size: int) -> list[str]:
     return [row.word for row in top.collect()]
 
 
+class TokenBytes:
+    """The bytes of all tokens in one array, to put many texts together at once."""
+
+    def __init__(self, tokens: dict[int, bytes]):
+        ordered = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self._bytes = np.frombuffer(b"".join(ordered), np.uint8)
+        self._sizes = np.array([*map(len, ordered)], np.int32)
+        self._starts = np.cumsum(self._sizes, dtype=np.int32) - self._sizes
+
+    def join(self, rows: pa.ListArray) -> pa.Array:
+        """The bytes that each row of token ids stands for."""
+        ids = rows.values.to_numpy()
+        sizes = self._sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        # Each byte of the result lies as far from its token's start as in the table.
+        place = np.repeat((self._starts[ids] - ends[:-1]).astype(np.int32), sizes)
+        place += np.arange(len(place), dtype=np.int32)
+        offsets = ends[rows.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(rows), [
+            None, pa.py_buffer(offsets), pa.py_buffer(self._bytes[place])])
+
+
 class Encoder(dict):
     """The token ids of each chunk, as 32-bit numbers, found when first asked for."""
 
@@ -76,10 +100,14 @@ class Encoder(dict):
         self._special = special_pattern(tokenizer)
         self._special_id = tokenizer.token_to_id
         self._lexicon = Lexicon(lexicon)
-        self._bytes = token_bytes(tokenizer)
+        self._bytes = TokenBytes(token_bytes(tokenizer))
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = b"".join(map(self.encode_word, WORD.findall(chunk)))
+        # Words are remembered too, since most meet several punctuation marks.
+        if ONE_WORD(chunk) or len(words := WORD.findall(chunk)) == 1:
+            ids = self.encode_word(chunk)
+        else:
+            ids = b"".join(map(self.__getitem__, words))
         if len(chunk) <= HELD_LENGTH:
             self[chunk] = ids
         return ids
@@ -104,8 +132,11 @@ class Encoder(dict):
 
     def decode(self, rows: pa.ListArray) -> pa.Array:
         """The text that each row of ids stands for."""
-        return pa.array([b"".join(map(self._bytes.__getitem__, row.values.tolist())).decode("utf-8", "replace")
-                         for row in rows], pa.string())
+        texts = self._bytes.join(rows)
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text.as_py().decode("utf-8", "replace") for text in texts], pa.string())
 
 
 @functools.lru_cache(maxsize=1)

@@ -47,6 +47,29 @@ def test_round_trip_equals_the_library(documents, no_documents):
     assert bpe_codec.encode_documents(no_documents).count() == 0
 
 
+def test_words_are_merged_once_beside_any_punctuation(tmp_path):
+    vocabulary = read_vocabulary(bpe_codec.VOCABULARY)
+    write_lexicon(str(tmp_path / "words"), {b" the": [1]})
+    encoder = bpe_codec.Encoder(vocabulary, str(tmp_path / "words"))
+    merge, merged = encoder._merge, []
+    encoder._merge = lambda word: merged.append(word) or merge(word)
+    text = " thonre, thonre. thonre! (thonre) thonre's\n\nthonre"
+    ids = np.frombuffer(encoder.encode(text), np.int32).tolist()
+    assert ids == library(bpe_codec.VOCABULARY).encode(text, add_special_tokens=False).ids
+    assert len(merged) == len(set(merged))
+
+
+def test_decoding_replaces_broken_characters(tmp_path):
+    tokenizer = library(bpe_codec.VOCABULARY)
+    write_lexicon(str(tmp_path / "words"), {b" the": [1]})
+    encoder = bpe_codec.Encoder(read_vocabulary(bpe_codec.VOCABULARY), str(tmp_path / "words"))
+    whole = tokenizer.encode("ß 中文 the end", add_special_tokens=False).ids
+    first_byte = tokenizer.token_to_id("Ã")
+    rows = [whole, [], [first_byte], [first_byte, *whole]]
+    assert encoder.decode(pa.array(rows, pa.list_(pa.int32()))).to_pylist() == [
+        tokenizer.decode(row, skip_special_tokens=False) for row in rows]
+
+
 def test_token_counts_equal_the_library(spark, documents):
     tokenizer = library(token_counts.VOCABULARY)
     counted = documents.select("text", token_counts.token_count(spark, F.col("text")).alias("n"))
