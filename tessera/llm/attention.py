@@ -41,20 +41,38 @@ def new_model(counts: np.ndarray, seed: int = 7) -> dict[str, np.ndarray]:
             "place": np.zeros((WINDOW, WINDOW), np.float32)}
 
 
+def ids_before(inputs: np.ndarray) -> np.ndarray:
+    return np.concatenate([inputs[:, :1], inputs[:, :-1]], 1)
+
+
 def attend(model: dict, windows: np.ndarray, skip: int = 0) -> tuple:
     """Weights, not yet divided by their sum, of every place but the first
     ``skip`` for each place before it and for the corpus, with queries and keys.
     ``windows`` holds WINDOW + 1 ids a row; the last one is only predicted."""
-    inputs = windows[:, :-1]
-    earlier = np.concatenate([inputs[:, :1], inputs[:, :-1]], 1)
-    seen = model["own"][inputs] + model["before"][earlier]
-    q, k = seen[:, skip:, :HEAD], seen[..., HEAD:]
-    weights = q @ k.transpose(0, 2, 1)
+    inputs = windows[:, :-1].astype(np.intp)
+    seen = model["own"].take(inputs, 0)
+    seen += model["before"].take(ids_before(inputs), 0)
+    # Products of small matrices are fastest where each lies in one piece.
+    q, k = np.ascontiguousarray(seen[:, skip:, :HEAD]), np.ascontiguousarray(seen[..., HEAD:])
+    weights = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
     weights += (model["place"] + FUTURE)[skip:]
-    np.minimum(weights, 60, out=weights)
+    if weights.max(initial=0) > 60:
+        np.minimum(weights, 60, out=weights)
     np.exp(weights, out=weights)
-    rest = np.exp(np.minimum(model["rest"][inputs[:, skip:], 0], 60))
-    return weights, rest, q, k, earlier
+    return weights, np.exp(np.minimum(model["rest"].take(inputs[:, skip:]), 60)), q, k
+
+
+def equal_places(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a place and one before it in its window with equal targets,
+    as flat positions.  Sorting puts equal targets side by side."""
+    key = (targets + np.arange(len(targets), dtype=np.int32)[:, None] * IDS).ravel()
+    order = np.argsort(key, kind="stable")
+    key, nth = key[order], np.arange(len(key))
+    first = np.maximum.accumulate(np.where(np.diff(key, prepend=-1), nth, 0))
+    pairs = nth - first
+    # Each place meets those from the first of its equals on.
+    before = np.arange(pairs.sum()) + np.repeat(first + pairs - np.cumsum(pairs), pairs)
+    return np.repeat(order, pairs), order[before]
 
 
 def probabilities(model: dict, windows: np.ndarray, kind: np.ndarray, follow_kind: np.ndarray,
@@ -64,48 +82,44 @@ def probabilities(model: dict, windows: np.ndarray, kind: np.ndarray, follow_kin
     the share of such ids after each id in the corpus."""
     weights, rest, *_ = attend(model, windows, skip)
     inputs, targets = windows[:, skip:-1], windows[:, 1:]
-    of_kind = kind[targets][..., None]
-    sums = weights @ np.concatenate([np.broadcast_to(ONES, of_kind.shape), of_kind], -1)
-    total = sums[..., 0] + rest
-    any_of_kind = (sums[..., 1] + rest * follow_kind[inputs]) / total
+    total = (weights @ ONES)[..., 0] + rest
+    any_of_kind = (weights @ kind.take(targets)[..., None])[..., 0] + rest * follow_kind.take(inputs)
     weights *= targets[:, skip:, None] == targets[:, None]
-    found = (weights @ ONES)[..., 0]
-    return (found + rest * model["follow"][inputs, targets[:, skip:]]) / total, any_of_kind
-
-
-def weights_of_equals(weights: np.ndarray,
-                      targets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where what followed a place equals the target: the flat positions of
-    these few weights, their sum for each target, and the weights."""
-    at = np.flatnonzero(targets[..., None] == targets[:, None])
-    equal = weights.ravel()[at]
-    sums = np.bincount(at // WINDOW, equal, targets.size).reshape(targets.shape)
-    return at, sums.astype(weights.dtype), equal
+    found = (weights @ ONES)[..., 0] + rest * model["follow"][inputs, targets[:, skip:]]
+    return found / total, any_of_kind / total
 
 
 def gradients(model: dict, windows: np.ndarray, part: int = 16) -> dict[str, np.ndarray]:
     """Gradients of the mean cross-entropy over a batch of windows.  Attention
-    runs on a few windows at a time, whose weights fit a processor's cache."""
+    runs on a few windows at a time.  Their weights fit a processor's cache, and
+    their memory is used again instead of going back to the system."""
     inputs, targets = windows[:, :-1], windows[:, 1:]
-    earlier = np.concatenate([inputs[:, :1], inputs[:, :-1]], 1)
     kind, size = model["own"].dtype, 1 / targets.size
     d_seen, d_rest = np.empty((*inputs.shape, 2 * HEAD), kind), np.empty(inputs.shape, kind)
     d_place = np.zeros((WINDOW, WINDOW), kind)
-    for start in range(0, len(windows), part):
+    follow = model["follow"][inputs, targets]
+    all_later, all_before = equal_places(targets)
+    starts = np.arange(0, len(windows) + part, part)
+    cuts = np.searchsorted(all_later // WINDOW, starts)
+    for start, *pairs in zip(starts, cuts, cuts[1:]):
         now = slice(start, start + part)
-        weights, rest, q, k, _ = attend(model, windows[now])
-        right_rest = rest * model["follow"][inputs[now], targets[now]]
-        at, found, equal = weights_of_equals(weights, targets[now])
+        weights, rest, q, k = attend(model, windows[now])
+        later, before = all_later[slice(*pairs)] - start * WINDOW, all_before[slice(*pairs)]
+        at = later * WINDOW + before % WINDOW
+        equal = weights.ravel()[at]
+        right_rest = rest * follow[now]
+        right = np.bincount(later, equal, rest.size).reshape(rest.shape).astype(kind) + right_rest
+        total = (weights @ ONES)[..., 0] + rest
         # Each weight moves from its share before the target is known to its share after.
-        total = (size / ((weights @ ONES)[..., 0] + rest)).astype(kind)
-        after = (size / (found + right_rest)).astype(kind)
-        weights *= total[..., None]
-        weights.ravel()[at] -= equal * after.ravel()[at // WINDOW]
-        np.matmul(weights, k, out=d_seen[now, :, :HEAD])
-        np.matmul(weights.transpose(0, 2, 1), q, out=d_seen[now, :, HEAD:])
-        d_rest[now] = rest * total - right_rest * after
-        d_place += weights.sum(0)
-    return {"own": sums_by(inputs, d_seen), "before": sums_by(earlier, d_seen),
+        # Both are weights times ``share``, which costs less to apply to the vectors.
+        weights.ravel()[at] = equal * (1 - (total / right).ravel()[later])
+        share = (size / total).astype(kind)
+        spread = share.repeat(HEAD).reshape(q.shape)
+        d_seen[now, :, :HEAD] = (weights @ k) * spread
+        d_seen[now, :, HEAD:] = weights.transpose(0, 2, 1) @ (q * spread)
+        d_rest[now] = rest * share - right_rest * (size / right)
+        d_place += (share.T[:, None] @ weights.transpose(1, 0, 2))[:, 0]
+    return {"own": sums_by(inputs, d_seen), "before": sums_by(ids_before(inputs), d_seen),
             "rest": np.bincount(inputs.ravel(), d_rest.ravel(), IDS)[:, None].astype(kind),
             "place": d_place}
 
@@ -116,8 +130,10 @@ def sums_by(index: np.ndarray, values: np.ndarray) -> np.ndarray:
     order = np.argsort(index, kind="stable")
     starts = np.flatnonzero(np.diff(index[order], prepend=-1))
     out = np.zeros((IDS, values.shape[-1]), values.dtype)
-    out[index[order[starts]]] = np.add.reduceat(
-        values.reshape(-1, values.shape[-1])[order], starts)
+    # Complex numbers add two values at once.
+    pairs = np.result_type(values, np.complex64)
+    out.view(pairs)[index[order[starts]]] = np.add.reduceat(
+        values.reshape(-1, values.shape[-1]).view(pairs).take(order, 0), starts)
     return out
 
 

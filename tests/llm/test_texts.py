@@ -260,6 +260,22 @@ def test_gradients_match_differences(model):
         model[name][place] += 1e-5
 
 
+def test_gradients_do_not_depend_on_parts(model):
+    windows = np.random.default_rng(6).integers(0, 30, (5, 65)) ** 2 % attention.IDS
+    whole, parts = (attention.gradients(model, windows, part) for part in (5, 2))
+    for name, slope in whole.items():
+        assert parts[name] == pytest.approx(slope, abs=1e-6)
+
+
+def test_equal_places_are_all_pairs_within_a_window():
+    targets = np.random.default_rng(5).integers(0, 9, (3, attention.WINDOW))
+    targets[1] = 4
+    later, before = attention.equal_places(targets)
+    expected = {(w * attention.WINDOW + i, w * attention.WINDOW + j) for w, row in enumerate(targets)
+                for i in range(len(row)) for j in range(i) if row[i] == row[j]}
+    assert len(later) == len(expected) and set(zip(later.tolist(), before.tolist())) == expected
+
+
 def test_probabilities_of_all_next_subwords_add_up_to_one(model, subwords):
     before = np.random.default_rng(2).integers(0, 30, 64) ** 2 % attention.IDS
     windows = np.column_stack([np.tile(before, (attention.IDS, 1)), np.arange(attention.IDS)])
